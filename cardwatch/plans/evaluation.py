@@ -27,7 +27,7 @@ pairs AS (SELECT s.model_version, s.transaction_id, s.score, l.is_fraud AS label
 """
 
 SCORE_PAIRS_SQL = PAIRS_BASE_SQL + """,
-g AS (SELECT model_version, score, count_if(label = 1) AS pos, count_if(label = 0) AS neg
+g AS (SELECT model_version, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
       FROM pairs GROUP BY ALL),
 c AS (SELECT *, sum(pos) OVER (PARTITION BY model_version ORDER BY score DESC) AS tp,
              sum(neg) OVER (PARTITION BY model_version ORDER BY score DESC) AS fp,
@@ -113,7 +113,7 @@ WITH s AS (
   FROM score_log GROUP BY ALL
 ),
 l AS (SELECT DISTINCT ON (transaction_id) transaction_id, is_fraud FROM card_txns WHERE is_fraud IS NOT NULL),
-g AS (SELECT model_name, model_version, score, count_if(is_fraud = 1) AS pos, count_if(is_fraud = 0) AS neg
+g AS (SELECT model_name, model_version, score, count(*) FILTER (WHERE is_fraud = 1) AS pos, count(*) FILTER (WHERE is_fraud = 0) AS neg
       FROM s JOIN l USING (transaction_id) WHERE score IS NOT NULL GROUP BY ALL),
 c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
              sum(pos) OVER (PARTITION BY model_name, model_version) AS P
@@ -168,7 +168,7 @@ l AS (SELECT DISTINCT ON (transaction_id) transaction_id, is_fraud FROM card_txn
 h AS (SELECT * FROM w JOIN l USING (transaction_id) WHERE champion IS NOT NULL AND challenger IS NOT NULL),
 long AS (SELECT 'champion' AS role, 5::BIGINT AS model_version, champion AS score, is_fraud FROM h
          UNION ALL SELECT 'challenger', 6::BIGINT, challenger, is_fraud FROM h),
-g AS (SELECT role, model_version, score, count_if(is_fraud = 1) AS pos, count_if(is_fraud = 0) AS neg
+g AS (SELECT role, model_version, score, count(*) FILTER (WHERE is_fraud = 1) AS pos, count(*) FILTER (WHERE is_fraud = 0) AS neg
       FROM long GROUP BY ALL),
 c AS (SELECT *, sum(pos) OVER (PARTITION BY role ORDER BY score DESC) AS tp,
              sum(neg) OVER (PARTITION BY role ORDER BY score DESC) AS fp FROM g),
@@ -236,7 +236,7 @@ WITH s AS (
 ),
 l AS (SELECT DISTINCT ON (transaction_id) transaction_id, merchant_category, is_fraud FROM card_txns
       WHERE is_fraud IS NOT NULL),
-g AS (SELECT model_version, merchant_category, score, count_if(is_fraud = 1) AS pos, count_if(is_fraud = 0) AS neg
+g AS (SELECT model_version, merchant_category, score, count(*) FILTER (WHERE is_fraud = 1) AS pos, count(*) FILTER (WHERE is_fraud = 0) AS neg
       FROM s JOIN l USING (transaction_id) WHERE score IS NOT NULL GROUP BY ALL),
 c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp
       FROM g WINDOW w AS (PARTITION BY model_version, merchant_category ORDER BY score DESC))
@@ -310,7 +310,7 @@ def batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BATCH_QUALITY_SQL = SERVED_SQL + """
-, g AS (SELECT batch, fraud_probability AS score, count_if(is_fraud = 1) AS pos, count_if(is_fraud = 0) AS neg
+, g AS (SELECT batch, fraud_probability AS score, count(*) FILTER (WHERE is_fraud = 1) AS pos, count(*) FILTER (WHERE is_fraud = 0) AS neg
         FROM tt JOIN sv USING (transaction_id)
         WHERE is_fraud IS NOT NULL AND fraud_probability IS NOT NULL GROUP BY ALL),
 c AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp FROM g
@@ -331,10 +331,10 @@ def weekly_confusion_at_threshold(spark: SparkSession, data_dir: str, threshold:
 WEEKLY_CONFUSION_AT_THRESHOLD_SQL = SERVED_SQL + """
 , r AS (SELECT batch, fraud_probability >= 0.5 AS f, is_fraud = 1 AS y FROM tt JOIN sv USING (transaction_id)
         WHERE is_fraud IS NOT NULL AND fraud_probability IS NOT NULL)
-SELECT batch, count_if(f AND y) AS tp, count_if(f AND NOT y) AS fp, count_if(NOT f AND y) AS fn,
-  count_if(NOT f AND NOT y) AS tn,
-  CASE WHEN count_if(f) > 0 THEN count_if(f AND y) / count_if(f) END AS precision,
-  CASE WHEN count_if(y) > 0 THEN count_if(f AND y) / count_if(y) END AS recall
+SELECT batch, count(*) FILTER (WHERE f AND y) AS tp, count(*) FILTER (WHERE f AND NOT y) AS fp, count(*) FILTER (WHERE NOT f AND y) AS fn,
+  count(*) FILTER (WHERE NOT f AND NOT y) AS tn,
+  CASE WHEN count(*) FILTER (WHERE f) > 0 THEN count(*) FILTER (WHERE f AND y) / count(*) FILTER (WHERE f) END AS precision,
+  CASE WHEN count(*) FILTER (WHERE y) > 0 THEN count(*) FILTER (WHERE f AND y) / count(*) FILTER (WHERE y) END AS recall
 FROM r GROUP BY batch
 """
 
@@ -379,8 +379,8 @@ WITH pv AS (SELECT transaction_id, model_version, count(*) AS n, count(fraud_pro
                    min(scored_at) AS first FROM score_log GROUP BY ALL),
 pt AS (SELECT transaction_id, sum(nn) AS nn, max(n) AS mx, min(first) AS first FROM pv GROUP BY ALL),
 tt AS ({TIMED_TXNS_SQL})
-SELECT batch, count(*) AS transactions, count_if(mx IS NULL) AS unscored, count_if(nn = 0) AS null_scored,
-  count_if(mx >= 2) AS rescored, max((epoch_us(first) - epoch_us(event_ts)) / 3600000000.0) AS max_delay_hours
+SELECT batch, count(*) AS transactions, count(*) FILTER (WHERE mx IS NULL) AS unscored, count(*) FILTER (WHERE nn = 0) AS null_scored,
+  count(*) FILTER (WHERE mx >= 2) AS rescored, max((epoch_us(first) - epoch_us(event_ts)) / 3600000000.0) AS max_delay_hours
 FROM tt LEFT JOIN pt USING (transaction_id) GROUP BY batch
 """
 

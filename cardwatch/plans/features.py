@@ -185,8 +185,8 @@ def class_weight(spark: SparkSession, data_dir: str, fraction: float = 0.8) -> D
 
 
 CLASS_WEIGHT_SQL = _SPLIT_SQL + """
-SELECT count_if(is_fraud = 0) AS negatives, count_if(is_fraud = 1) AS positives,
-  count_if(is_fraud = 0) / greatest(count_if(is_fraud = 1), 1) AS pos_weight
+SELECT count(*) FILTER (WHERE is_fraud = 0) AS negatives, count(*) FILTER (WHERE is_fraud = 1) AS positives,
+  count(*) FILTER (WHERE is_fraud = 0) / greatest(count(*) FILTER (WHERE is_fraud = 1), 1) AS pos_weight
 FROM r WHERE rn <= floor(0.8 * n)
 """
 

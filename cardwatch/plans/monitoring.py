@@ -351,8 +351,8 @@ def retrain_needed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETRAIN_NEEDED_SQL = """
-SELECT (SELECT max(checked_at) FROM metric_history) AS checked_at, count_if(alert <> 'ok') AS alerts,
-  count_if(alert <> 'ok') > 0 AS retrain_needed
+SELECT (SELECT max(checked_at) FROM metric_history) AS checked_at, count(*) FILTER (WHERE alert <> 'ok') AS alerts,
+  count(*) FILTER (WHERE alert <> 'ok') > 0 AS retrain_needed
 FROM metric_history WHERE checked_at = (SELECT max(checked_at) FROM metric_history)
 """
 
@@ -389,7 +389,7 @@ def alerts_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALERTS_PER_RUN_SQL = """
 SELECT checked_at, max(model_version) AS model_version, count(DISTINCT batch) AS batches,
-  count_if(alert = 'DRIFT') AS drift_alerts, count_if(alert = 'QUALITY_DROP') AS quality_alerts,
-  count_if(value IS NULL) AS null_values
+  count(*) FILTER (WHERE alert = 'DRIFT') AS drift_alerts, count(*) FILTER (WHERE alert = 'QUALITY_DROP') AS quality_alerts,
+  count(*) FILTER (WHERE value IS NULL) AS null_values
 FROM (SELECT DISTINCT * FROM metric_history) GROUP BY checked_at
 """

@@ -22,8 +22,8 @@ def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_SUMMARY_SQL = """
-SELECT count(*) AS rows, count(is_fraud) AS labelled_rows, count_if(is_fraud = 1) AS fraud_rows,
-       CASE WHEN count(is_fraud) > 0 THEN count_if(is_fraud = 1) / count(is_fraud) END AS fraud_rate
+SELECT count(*) AS rows, count(is_fraud) AS labelled_rows, count(*) FILTER (WHERE is_fraud = 1) AS fraud_rows,
+       CASE WHEN count(is_fraud) > 0 THEN count(*) FILTER (WHERE is_fraud = 1) / count(is_fraud) END AS fraud_rate
 FROM (SELECT DISTINCT ON (transaction_id) * FROM card_txns)
 """
 
@@ -34,8 +34,8 @@ def label_summary_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_SUMMARY_BY_WEEK_SQL = f"""
-SELECT batch, count(*) AS rows, count(is_fraud) AS labelled_rows, count_if(is_fraud = 1) AS fraud_rows,
-       CASE WHEN count(is_fraud) > 0 THEN count_if(is_fraud = 1) / count(is_fraud) END AS fraud_rate
+SELECT batch, count(*) AS rows, count(is_fraud) AS labelled_rows, count(*) FILTER (WHERE is_fraud = 1) AS fraud_rows,
+       CASE WHEN count(is_fraud) > 0 THEN count(*) FILTER (WHERE is_fraud = 1) / count(is_fraud) END AS fraud_rate
 FROM ({TIMED_TXNS_SQL}) GROUP BY batch
 """
 
@@ -72,9 +72,9 @@ def null_profile_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NULL_PROFILE_BY_WEEK_SQL = f"""
 SELECT CASE WHEN event_ts IS NOT NULL THEN {week_label_sql('event_ts')} END AS batch,
-  count(*) AS transactions, count_if(customer_id IS NULL) AS null_customer,
-  count_if(amount IS NULL) AS null_amount, count_if(merchant_category IS NULL) AS null_category,
-  count_if(channel IS NULL) AS null_channel, count_if(is_fraud IS NULL) AS null_label
+  count(*) AS transactions, count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,
+  count(*) FILTER (WHERE amount IS NULL) AS null_amount, count(*) FILTER (WHERE merchant_category IS NULL) AS null_category,
+  count(*) FILTER (WHERE channel IS NULL) AS null_channel, count(*) FILTER (WHERE is_fraud IS NULL) AS null_label
 FROM (SELECT DISTINCT ON (transaction_id) * FROM card_txns) GROUP BY 1
 """
 
@@ -89,7 +89,7 @@ WITH r AS (SELECT CASE WHEN event_ts IS NOT NULL THEN {week_label_sql('event_ts'
                   transaction_id FROM card_txns),
 p AS (SELECT batch, transaction_id, count(*) AS copies FROM r GROUP BY ALL)
 SELECT batch, sum(copies)::BIGINT AS rows, count(*) AS transactions,
-       (sum(copies) - count(*))::BIGINT AS extra_copies, count_if(copies > 1) AS repeated_ids
+       (sum(copies) - count(*))::BIGINT AS extra_copies, count(*) FILTER (WHERE copies > 1) AS repeated_ids
 FROM p GROUP BY batch
 """
 
@@ -101,8 +101,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_ARRIVAL_PROFILE_SQL = f"""
 WITH t AS (SELECT batch, epoch_us(received_at) - epoch_us(event_ts) AS d FROM ({TIMED_TXNS_SQL}))
-SELECT batch, count(*) AS transactions, count_if(d < 3600000000) AS within_1h,
-  count_if(d >= 3600000000 AND d < 172800000000) AS within_48h, count_if(d >= 172800000000) AS later,
+SELECT batch, count(*) AS transactions, count(*) FILTER (WHERE d < 3600000000) AS within_1h,
+  count(*) FILTER (WHERE d >= 3600000000 AND d < 172800000000) AS within_48h, count(*) FILTER (WHERE d >= 172800000000) AS later,
   max(d) / 3600000000.0 AS max_delay_hours
 FROM t GROUP BY batch
 """
@@ -120,8 +120,8 @@ def fraud_rate_by_category_week(spark: SparkSession, data_dir: str) -> DataFrame
 
 FRAUD_RATE_BY_CATEGORY_WEEK_SQL = f"""
 SELECT batch, merchant_category, count(*) AS rows, count(is_fraud) AS labelled,
-  count_if(is_fraud = 1) AS frauds,
-  CASE WHEN count(is_fraud) > 0 THEN count_if(is_fraud = 1) / count(is_fraud) END AS fraud_rate,
+  count(*) FILTER (WHERE is_fraud = 1) AS frauds,
+  CASE WHEN count(is_fraud) > 0 THEN count(*) FILTER (WHERE is_fraud = 1) / count(is_fraud) END AS fraud_rate,
   coalesce(sum(amount), 0.0) AS total_amount
 FROM ({TIMED_TXNS_SQL}) GROUP BY ALL
 """
@@ -134,7 +134,7 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 TOP_CUSTOMERS_SQL = """
 WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM card_txns WHERE customer_id IS NOT NULL),
-c AS (SELECT customer_id, count(*) AS transactions, count_if(is_fraud = 1) AS frauds,
+c AS (SELECT customer_id, count(*) AS transactions, count(*) FILTER (WHERE is_fraud = 1) AS frauds,
              min(event_ts) AS first_ts, max(event_ts) AS last_ts FROM t GROUP BY customer_id)
 SELECT customer_id, CAST(row_number() OVER (ORDER BY transactions DESC, customer_id) AS INTEGER) AS rank,
   transactions, transactions / (SELECT sum(transactions) FROM c) AS share, frauds, first_ts, last_ts
