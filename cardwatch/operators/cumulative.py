@@ -12,6 +12,8 @@ a few huge groups, so they use this helper instead:
 4. run the cumulative window inside each (group, range) and add its offset.
 
 The result is exact whatever the cuts; the cuts only decide the balance.
+The input is checkpointed first (when the session has a checkpoint folder),
+so the sampling pass and the main pass read it once each.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.joins import join_null_safe
+from cardwatch.session import materialize
 
 
 def _range_cuts(df: DataFrame, key: str, n_ranges: int) -> list[float]:
@@ -37,13 +40,17 @@ def default_ranges(df: DataFrame) -> int:
 
 def running_totals(df: DataFrame, by: list[str], order: list[str | Column],
                    values: dict[str, Column], descending: bool = False,
-                   n_ranges: int | None = None, suffix: str = "") -> DataFrame:
+                   n_ranges: int | None = None, suffix: str = "", ranges: Column | None = None) -> DataFrame:
     """Add ``name + suffix`` = running total of each value over ``order`` within ``by``.
 
     ``order[0]`` must be numeric (cast timestamps to microseconds first); the
     other order columns only break ties.  Totals include every row whose
     order key is at or before the row's own (peers included), like a
     ``RANGE UNBOUNDED PRECEDING`` frame.  ``descending`` reverses the order.
+
+    ``ranges`` may give the range id directly (an integer expression that
+    never decreases along the order, such as the week of a timestamp); then
+    no sampling pass is needed.
     """
     n_ranges = default_ranges(df) if n_ranges is None else n_ranges
     sign = -1.0 if descending else 1.0
@@ -51,11 +58,17 @@ def running_totals(df: DataFrame, by: list[str], order: list[str | Column],
     work = df.withColumn("_k", order_cols[0].cast("double") * F.lit(sign))
     for name, expr in values.items():
         work = work.withColumn(f"_v_{name}", expr)
-    cuts = _range_cuts(work, "_k", n_ranges)
+    if ranges is not None:
+        work = work.withColumn("_r", ranges * F.lit(-1 if descending else 1))
+        cuts = None
+    else:
+        if n_ranges > 1:
+            work = materialize(work)
+        cuts = _range_cuts(work, "_k", n_ranges)
     if cuts:
         work = work.withColumn(
             "_r", F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= F.col("_k"))))
-    else:
+    elif cuts is not None:
         work = work.withColumn("_r", F.lit(0))
 
     totals = work.groupBy(*by, "_r").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])

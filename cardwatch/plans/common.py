@@ -11,7 +11,8 @@ from cardwatch.sources.tables import read_table
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole input table ``name`` under ``data_dir``."""
+    """The whole input table ``name`` under ``data_dir`` (the job's checkpoint folder is ensured first)."""
+    workspace(spark, data_dir)
     return read_table(spark, data_dir, name)
 
 

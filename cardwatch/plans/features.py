@@ -13,6 +13,7 @@ from cardwatch.operators import transactions as tx
 from cardwatch.operators.asof import asof_join, previous_row
 from cardwatch.operators.registry import champion_versions
 from cardwatch.plans.common import load, workspace
+from cardwatch.session import materialize
 from cardwatch.sources.feature_store import write_feature_table
 from cardwatch.sources.tables import CARD_TXNS, table_path
 
@@ -57,7 +58,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
     """Compute the feature table and publish it keyed by (transaction_id, event_ts); return it as written."""
     root = workspace(spark, data_dir, out_dir)
     path = os.path.join(root, "txn_features")
-    table = fe.feature_table(load(spark, data_dir, "card_txns"))
+    table = materialize(fe.feature_table(load(spark, data_dir, "card_txns")))
     write_feature_table(table, path, ["transaction_id", "event_ts"], "event_ts", FEATURE_TABLE_DESCRIPTION)
     return spark.read.parquet(path)
 

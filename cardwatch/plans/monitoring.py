@@ -23,7 +23,7 @@ from cardwatch.operators.features import (CATEGORICAL_INPUTS, FEATURE_TABLE_SQL,
                                           lookback_features)
 from cardwatch.operators.ranking import ranking_metrics
 from cardwatch.plans.common import TIMED_TXNS_SQL, load, workspace
-from cardwatch.session import cut_lineage
+from cardwatch.session import cut_lineage, materialize
 
 BASELINE = "week_00"
 
@@ -38,6 +38,12 @@ def numeric_values(feats: DataFrame) -> DataFrame:
     return dr.to_long(feats, ["batch"], NUMERIC_INPUTS)
 
 
+def category_batches(raw: DataFrame) -> DataFrame:
+    """Merchant category and channel of every distinct timed transaction with its week batch (no windows)."""
+    txns = tx.timed_transactions(raw).select("transaction_id", "event_ts", *CATEGORICAL_INPUTS)
+    return tx.with_week_batch(txns, tx.first_event_time(raw))
+
+
 def categorical_values(feats: DataFrame) -> DataFrame:
     """``batch, feature, value`` rows of merchant category and channel, as stored (nulls dropped)."""
     return dr.to_long(feats, ["batch"], CATEGORICAL_INPUTS, cast=None)
@@ -51,8 +57,15 @@ def served_values(score_log: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def _monitored_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric monitored values of all batches, materialised once for the passes that read them."""
     raw = load(spark, data_dir, "card_txns")
-    return numeric_values(feature_batches(raw)).unionByName(served_values(load(spark, data_dir, "score_log"), raw))
+    values = numeric_values(feature_batches(raw)).unionByName(served_values(load(spark, data_dir, "score_log"), raw))
+    return materialize(values)
+
+
+def _numeric_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five numeric model inputs of all batches in long form, materialised once."""
+    return materialize(numeric_values(feature_batches(load(spark, data_dir, "card_txns"))))
 
 
 def quantile_edges(spark: SparkSession, data_dir: str, baseline: str = BASELINE) -> DataFrame:
@@ -119,8 +132,7 @@ LEFT JOIN cnt ON cnt.batch = tot.batch AND cnt.feature = tot.feature AND cnt.bin
 
 def psi_numeric(spark: SparkSession, data_dir: str, baseline: str = BASELINE) -> DataFrame:
     """PSI of each numeric model input per batch against the baseline's decile bins."""
-    raw = load(spark, data_dir, "card_txns")
-    shares, _ = _shares(numeric_values(feature_batches(raw)), baseline)
+    shares, _ = _shares(_numeric_inputs(spark, data_dir), baseline)
     return dr.psi_between(shares, ["feature"], "batch", baseline).select("batch", "feature", "psi")
 
 
@@ -143,7 +155,7 @@ PSI_NUMERIC_SQL = _monitored_sql() + PSI_SQL_TAIL + "SELECT batch, feature, psi
 def prediction_psi(spark: SparkSession, data_dir: str, baseline: str = BASELINE) -> DataFrame:
     """PSI of the served fraud probability per batch against the baseline's decile bins."""
     raw = load(spark, data_dir, "card_txns")
-    shares, _ = _shares(served_values(load(spark, data_dir, "score_log"), raw), baseline)
+    shares, _ = _shares(materialize(served_values(load(spark, data_dir, "score_log"), raw)), baseline)
     return dr.psi_between(shares, ["feature"], "batch", baseline).select("batch", "psi")
 
 
@@ -152,8 +164,7 @@ PREDICTION_PSI_SQL = _monitored_sql() + PSI_SQL_TAIL + "SELECT batch, psi FROM p
 
 def ks_test(spark: SparkSession, data_dir: str, baseline: str = BASELINE) -> DataFrame:
     """Two-sample KS statistic and asymptotic p-value of each numeric input per batch against the baseline."""
-    raw = load(spark, data_dir, "card_txns")
-    return dr.ks_two_sample(numeric_values(feature_batches(raw)), baseline)
+    return dr.ks_two_sample(_numeric_inputs(spark, data_dir), baseline)
 
 
 KS_TEST_SQL = _monitored_sql() + """
@@ -183,7 +194,7 @@ FROM l
 def category_shares(spark: SparkSession, data_dir: str, baseline: str = BASELINE) -> DataFrame:
     """Floored category shares per batch for merchant category and channel, aligned with the baseline's."""
     raw = load(spark, data_dir, "card_txns")
-    return dr.category_shares(categorical_values(feature_batches(raw)), baseline)
+    return dr.category_shares(categorical_values(category_batches(raw)), baseline)
 
 
 CATEGORY_SQL = f"""
@@ -205,8 +216,9 @@ CATEGORY_SHARES_SQL = CATEGORY_SQL + "SELECT batch, feature, category, share FRO
 def psi_categorical(spark: SparkSession, data_dir: str, baseline: str = BASELINE) -> DataFrame:
     """Categorical PSI of merchant category and channel per batch against the baseline."""
     raw = load(spark, data_dir, "card_txns")
-    values = categorical_values(feature_batches(raw))
-    batches = tx.week_batches(raw).select("batch").distinct()
+    txns = category_batches(raw)
+    values = categorical_values(txns)
+    batches = txns.select("batch").distinct()
     return dr.psi_categorical(values, baseline, batches, CATEGORICAL_INPUTS)
 
 

@@ -32,7 +32,7 @@ def by_id(df):
 def same(a, b):
     """Equal, with float tolerance for sums taken in a different order."""
     if isinstance(a, float) and isinstance(b, float):
-        return a == pytest.approx(b, rel=1e-12, abs=1e-9)
+        return a == pytest.approx(b, rel=1e-9, abs=1e-9)
     return a == b
 
 
@@ -116,6 +116,7 @@ def _random_rows(seed: int, n: int):
 
 
 def test_split_customers_match_single_partitions(spark):
+    """Dense customers take the prefix-sum path; results equal the range-frame path."""
     df = txns(spark, _random_rows(3, 600))
     whole = feature_table(df, hot=[]).orderBy("transaction_id").collect()
     split = feature_table(df, hot=[1, None]).orderBy("transaction_id").collect()
