@@ -214,7 +214,7 @@ def promotion_gate_run(spark: SparkSession, data_dir: str, model_name: str = MOD
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, first_test: int = 2, params: dict | None = None,
-                          parallelism: int = 4) -> DataFrame:
+                          parallelism: int | None = None) -> DataFrame:
     """Retrain on all earlier weeks and test on each week from ``week_02`` on.
 
     Each week's training is an independent MLlib job; several run at once
@@ -223,18 +223,21 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first_test: int =
     raw = load(spark, data_dir, "card_txns")
     rows = training_rows(raw).drop("split")
     rows = cut_lineage(tx.with_week_batch(rows, tx.first_event_time(raw)))
-    labels = [r[0] for r in rows.select("batch").distinct().orderBy("batch").collect()]
-    tests = [b for b in labels if int(b.split("_")[1]) >= first_test]
+    rows = rows.withColumn("_week", F.substring_index("batch", "_", -1).cast("int"))
+    weeks = [r[0] for r in rows.select("_week").distinct().orderBy("_week").collect()]
+    tests = [w for w in weeks if w >= first_test]
     p = {**GBT_PARAMS, **(params or {})}
 
-    def one(batch: str) -> tuple:
-        train, test = rows.where(F.col("batch") < batch), rows.where(F.col("batch") == batch)
+    def one(week: int) -> tuple:
+        batch = f"week_{week:02d}"
+        train, test = rows.where(F.col("_week") < week), rows.where(F.col("_week") == week)
         model = train_classifier(train, params=p)
         m = holdout_metrics(model, test)
         return (batch, int(train.count()), int(m["rows"]), int(m["positives"]),
                 m["pr_auc"] if m["positives"] else None)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    workers = parallelism or min(len(tests), spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         results = list(pool.map(one, tests))
     schema = "batch string, train_rows long, test_rows long, test_positives long, pr_auc double"
     return spark.createDataFrame(results, schema)
