@@ -36,7 +36,7 @@ def same(a, b):
     return a == b
 
 
-def test_reference_three_row_fixture(spark):
+def test_three_row_history(spark):
     df = txns(spark, [(0, 1, dt.datetime(2025, 1, 1, 10), 100.0, "retail", "online"),
                       (1, 1, dt.datetime(2025, 1, 1, 11), 50.0, "grocery", "in_person"),
                       (2, 1, dt.datetime(2025, 1, 2, 9), 25.0, "fuel", "in_person")])
