@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,8 +103,7 @@ def version_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
         "model_name", "model_version", "rows", "positives", "pr_auc", "roc_auc", "best_threshold",
         "first_scored", "last_scored")
     path = os.path.join(workspace(spark, data_dir, out_dir), "model_evaluations")
-    result.withColumn("evaluated_at", F.current_timestamp()).write.mode("append").parquet(path)
-    return result
+    return _append_and_read(result, path, "evaluated_at")
 
 
 VERSION_EVALUATION_SQL = """
@@ -130,6 +130,15 @@ SELECT * FROM m JOIN t USING (model_name, model_version)
 """
 
 
+def _append_and_read(rows: DataFrame, path: str, stamp: str) -> DataFrame:
+    """Append ``rows`` to the table at ``path`` under a fresh run id and return them as written."""
+    run = uuid.uuid4().hex
+    rows.withColumn(stamp, F.current_timestamp()).withColumn("run_id", F.lit(run)) \
+        .write.mode("append").parquet(path)
+    written = rows.sparkSession.read.parquet(path).where(F.col("run_id") == run)
+    return written.select(*rows.columns)
+
+
 def _pair_scores(score_log: DataFrame, raw: DataFrame, champion_version: int, challenger_version: int,
                  model_name: str) -> DataFrame:
     """Labelled transactions scored (non-null) by both versions: ``transaction_id, label, champion, challenger``."""
@@ -203,9 +212,8 @@ def promotion_decision(spark: SparkSession, data_dir: str, champion_version: int
     cmp = compare_models(spark, data_dir, champion_version, challenger_version, model_name)
     decision = decide(cmp, champion_version, challenger_version, margin)
     path = os.path.join(workspace(spark, data_dir, out_dir), "gate_decisions")
-    decision.withColumn("model_name", F.lit(model_name)).withColumn("decided_at", F.current_timestamp()) \
-        .write.mode("append").parquet(path)
-    return decision
+    return _append_and_read(decision.withColumn("model_name", F.lit(model_name)), path, "decided_at") \
+        .drop("model_name")
 
 
 PROMOTION_DECISION_SQL = _GATE_SCORE_PAIRS_SQL + """
