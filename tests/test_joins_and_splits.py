@@ -120,3 +120,14 @@ def test_preview_is_first_distinct_rows(spark, n):
     df = spark.createDataFrame(rows, "transaction_id long, event_ts timestamp, customer_id long")
     got = [r["transaction_id"] for r in tx.preview(df, 2).collect()]
     assert got == [0, 1]
+
+
+def test_category_text_audit_canonicalises_dirty_text(spark):
+    # Dirty category text made up for the test: case, spaces, a trailing no-break space, junk.
+    values = ["retail", "Retail", " retail", "retail\u00a0", "RETAIL ", "x9 ;junk", "grocery", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)] + [(1, "Retail")],
+                               "transaction_id long, merchant_category string")
+    got = {r["merchant_category"]: (r["length"], r["rows"], r["canonical"])
+           for r in tx.category_text_audit(df).collect()}
+    assert got == {"Retail": (6, 1, "retail"), " retail": (7, 1, "retail"), "retail\u00a0": (7, 1, "retail"),
+                   "RETAIL ": (7, 1, "retail"), "x9 ;junk": (8, 1, None)}

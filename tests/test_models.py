@@ -80,3 +80,27 @@ def test_synthetic_batch_shape_and_determinism(spark):
     fraud = a.where("is_fraud = 1")
     assert fraud.where("channel <> 'online'").count() == 0
     assert fraud.where("hour(event_ts) not between 1 and 4").count() == 0
+
+
+def test_scoring_by_key_equals_batch_scoring_and_export(spark, rows):
+    """Both scoring paths load the same stored model and give the same probabilities."""
+    folder = support.data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="cardwatch-models-")
+    try:
+        store = models.store_for(spark, folder, out)
+        small = train_classifier(rows.where("split = 'train'"), params={"n_estimators": 5})
+        store.save(small, "txn_risk", 7, {"n_estimators": 5}, {"best_threshold": 0.5}, None,
+                   ["amount"], "train", "c" * 32)
+        batch = models.weekly_batch_scoring(spark, folder, out_dir=out).select(
+            "transaction_id", F.col("fraud_probability").alias("p_batch"))
+        keyed = models.score_by_key(spark, folder, out_dir=out)
+        joined = keyed.join(batch, "transaction_id", "full")
+        assert joined.count() == batch.count() == keyed.count()
+        assert joined.where(F.abs(F.col("fraud_probability") - F.col("p_batch")) > 1e-12).count() == 0
+        champions = spark.createDataFrame([("txn_risk", 7, 0.5, ["amount"])],
+                                          "model_name string, version long, best_threshold double, "
+                                          "feature_order array<string>")
+        assert store.export(champions, os.path.join(out, "export")) == [("txn_risk", 7)]
+        assert os.path.isdir(os.path.join(out, "export", "txn_risk", "7", "model", "stages"))
+    finally:
+        shutil.rmtree(out, ignore_errors=True)
