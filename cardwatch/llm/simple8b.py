@@ -20,14 +20,10 @@ _LOW60 = np.uint64((1 << 60) - 1)
 
 
 def _bits(ids: np.ndarray) -> np.ndarray:
-    """Bits that each id needs."""
-    bits = np.zeros(ids.shape, np.uint8)
-    rest = ids.copy()
-    for step in (32, 16, 8, 4, 2, 1):
-        high = rest >= np.uint64(1 << step)
-        bits[high] += np.uint8(step)
-        rest[high] >>= np.uint64(step)
-    return bits + (rest > 0)
+    """Bits that each id needs; the halves of an id are exact as floating-point numbers."""
+    high = ids >> np.uint64(32)
+    low = np.frexp((ids & np.uint64(0xFFFFFFFF)).astype(float))[1]
+    return np.where(high > 0, np.frexp(high.astype(float))[1] + 32, low).astype(np.uint8)
 
 
 def encode(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,34 +38,30 @@ def encode(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     owner = np.repeat(np.arange(len(size)), n_blocks)
     number = np.arange(len(owner)) - block_at[owner]
     length = np.minimum(size[owner] - number * BLOCK, BLOCK)
-    table = np.zeros((len(owner), BLOCK + 64), np.uint64)
     within = np.arange(len(ids)) - np.repeat(at[:-1], size)
-    table[np.repeat(block_at[:-1], size) + within // BLOCK, within % BLOCK] = ids
-    widest = [_bits(table)]  # widest[k][b, i]: the most bits among 2^k ids from i
+    row, column = np.repeat(block_at[:-1], size) + within // BLOCK, within % BLOCK
+    table = np.zeros((len(owner), BLOCK + 64), np.uint64)
+    table[row, column] = ids
+    widest = [np.zeros(table.shape, np.uint8)]  # widest[k][b, i]: the most bits among 2^k ids from i
+    widest[0][row, column] = _bits(ids)
     for k in range(5):
-        last = widest[-1]
-        shifted = np.zeros_like(last)
-        shifted[:, :-(1 << k)] = last[:, 1 << k:]
-        widest.append(np.maximum(last, shifted))
-
-    found = []  # block, place and selector of every word, a word of each open block at a time
+        widest.append(widest[-1].copy())
+        np.maximum(widest[-2][:, :-(1 << k)], widest[-2][:, 1 << k:], out=widest[-1][:, :-(1 << k)])
+    choice = np.zeros((len(owner), BLOCK), np.uint8)  # the selector of a word that starts at each place
+    for s in range(14, 0, -1):
+        n, width = LAYOUTS[s]
+        k = n.bit_length() - 1
+        most = np.maximum(widest[k][:, :BLOCK], widest[k][:, n - (1 << k):][:, :BLOCK])
+        np.copyto(choice, np.uint8(s), where=most <= width)
+    starts = np.zeros(choice.shape, bool)
     block, place = np.arange(len(owner)), np.zeros(len(owner), np.int64)
-    while len(block):
-        selector = np.zeros(len(block), np.int64)
-        for s in range(14, 0, -1):
-            n, width = LAYOUTS[s]
-            k = n.bit_length() - 1
-            fits = np.maximum(widest[k][block, place], widest[k][block, place + n - (1 << k)]) <= width
-            selector[fits] = s
-        found.append((block, place, selector))
-        place = place + np.maximum(_COUNT[selector], 1)
+    while len(block):  # one word further in every block that has ids left
+        starts[block, place] = True
+        place = place + np.maximum(_COUNT[choice[block, place]], 1)
         more = place < length[block]
         block, place = block[more], place[more]
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(len(at), np.int64), np.zeros(0, np.int64), block_at
-    block, place, selector = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((place, block))
-    block, place, selector = block[order], place[order], selector[order]
+    block, place = np.nonzero(starts)
+    selector = choice[block, place]
     words = selector.astype(np.uint64) << np.uint64(60)
     for s, (n, width) in enumerate(LAYOUTS[1:15], 1):
         own = np.flatnonzero(selector == s)
@@ -85,22 +77,29 @@ def encode(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return words, list_at, word_at[:-1] - list_at[owner], block_at
 
 
-def decode(words: np.ndarray, blocks: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` ids of one list, from its words and the words at which its blocks start."""
-    selector = (words >> np.uint64(60)).astype(np.int64)
+def decode(words: np.ndarray, blocks: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The ids of consecutive blocks, from their words, the word at which each block starts, and the ids in each."""
+    selector = (words >> np.uint64(60)).astype(np.uint8)
     count = _COUNT[selector]
     before = np.cumsum(count) - count
-    block = np.searchsorted(blocks, np.arange(len(words)), side="right") - 1
-    place = block * BLOCK + before - before[blocks][block] if len(words) else before
-    ids = np.zeros(len(blocks) * BLOCK + 64, np.uint64)
-    for s in np.unique(selector[selector > 0]):
-        n, width = LAYOUTS[s]
+    block = np.repeat(np.arange(len(blocks)), np.diff(blocks, append=len(words)))
+    width_of_row = BLOCK + 64  # a block's last word may have room left
+    place = block * width_of_row + before - before[blocks][block]
+    table = np.zeros(len(blocks) * width_of_row, np.uint64)
+    for s in range(1, 16):
         own = np.flatnonzero(selector == s)
+        n, width = LAYOUTS[s]
         mask = np.uint64((1 << width) - 1)
-        value = (words[own, None] >> (np.arange(n, dtype=np.uint64) * np.uint64(width))) & mask
-        if s == 15:
-            value = (value << np.uint64(60)) | (words[own - 1, None] & _LOW60)
-        target = place[own, None] + np.arange(n)
-        real = target < (block[own, None] + 1) * BLOCK  # a block's last word may have room left
-        ids[target[real]] = value[real]
-    return ids[:size]
+        for j in range(n if len(own) else 0):
+            value = (words[own] >> np.uint64(j * width)) & mask
+            if s == 15:
+                value = (value << np.uint64(60)) | (words[own - 1] & _LOW60)
+            table[place[own] + j] = value
+    return table.reshape(-1, width_of_row)[np.arange(width_of_row) < length[:, None]]
+
+
+def block_lengths(size: np.ndarray) -> np.ndarray:
+    """How many ids the blocks of lists of these sizes hold, in order."""
+    n = -(-size // BLOCK)
+    number = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.minimum(np.repeat(size, n) - number * BLOCK, BLOCK)

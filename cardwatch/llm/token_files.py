@@ -38,6 +38,14 @@ def _binary(values: np.ndarray, at: np.ndarray) -> pa.Array:
         None, pa.py_buffer((at * width).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
+def _values(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse: all values of a binary column, and where each row's start."""
+    column = column.cast(pa.large_binary())
+    at = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[at[0]:at[-1]]
+    return data.view(kind), (at - at[0]) // kind.itemsize
+
+
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int) -> None:
     """Tokenise every whole text and write the ids, each document followed by ``end_id``.
 
@@ -74,10 +82,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def checksums(files: DataFrame) -> DataFrame:
     """Decode every document and return doc_id, start, n_tokens and the CRC-32 of its ids as little-endian 32-bit integers."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch.column("words"), batch.column("blocks"), batch.column("n_tokens").to_pylist())
-            crc = [zlib.crc32(simple8b.decode(np.frombuffer(w.as_buffer(), "<u8"), np.frombuffer(b.as_buffer(), "<u4").astype(np.int64), n)
-                              .astype("<u4").tobytes()) for w, b, n in rows]
+        for batch in slices(batches, "words", 1 << 21):
+            size = batch.column("n_tokens").to_numpy()
+            words, word_at = _values(batch.column("words"), np.dtype("<u8"))
+            blocks, block_at = _values(batch.column("blocks"), np.dtype("<u4"))
+            blocks = blocks + np.repeat(word_at[:-1], np.diff(block_at))
+            ids = simple8b.decode(words, blocks, simple8b.block_lengths(size)).astype("<u4")
+            at = np.concatenate([[0], np.cumsum(size)])
+            crc = [zlib.crc32(ids[a:b]) for a, b in zip(at[:-1], at[1:])]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "start": batch.column("start"),
                                    "n_tokens": batch.column("n_tokens"), "ids_crc32": pa.array(crc, pa.int64())})
 

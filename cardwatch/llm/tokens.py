@@ -10,6 +10,7 @@ ids of known stretches are copied from a table that the worker keeps.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -59,7 +60,7 @@ class TextEncoder:
         """Tokenise new stretches and merge them into the table."""
         ids = [x.ids for x in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))
         first = len(self.ids) + np.cumsum(size) - size
         place = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, place, keys)
