@@ -12,7 +12,7 @@ are compared with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,7 @@ WIDTH = 5
 PERCENT = 80
 SKETCH = 1 << 18  # counters for how common shingles are; only their order of rarity depends on it
 _PART = 1 << 12
+OUTLINE = 256
 
 PROFILE = "doc_id long, n_shingles long, set_id long, part int, counts binary"
 
@@ -101,21 +102,42 @@ def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
     return docs.select("text").mapInArrow(entries, "shingle long, set_id long, n int")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) of sets that share enough shingles: the smaller set is looked up in the larger, rarest first."""
+def _outline(own: np.ndarray) -> bytes:
+    """How many of a set's shingles fall in each of OUTLINE classes of hashes."""
+    return np.bincount((own >> np.uint64(40)).astype(np.int64) % OUTLINE, minlength=OUTLINE).astype("<u4").tobytes()
+
+
+def _passing(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """Those pairs (a, b) of sets whose values in ``column`` pass a test."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for i, (x, y) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):
-                a, b = sorted((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)), key=len)
-                shared = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-                if 100 * shared >= percent * (len(a) + len(b) - shared):
-                    keep.append(i)
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).take(pa.array(keep, pa.int64()))
+            values = zip(batch.column("value_a"), batch.column("value_b"))
+            keep = [test(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)) for x, y in values]
+            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep, pa.bool_()))
+
+    whole = pairs.join(sets.select(F.col("set_id").alias("a"), F.col(column).alias("value_a")), "a").join(
+        sets.select(F.col("set_id").alias("b"), F.col(column).alias("value_b")), "b")
+    return whole.select("a", "b", "value_a", "value_b").mapInArrow(probe, "a long, b long")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) of sets that share enough shingles.
+
+    The outlines of two sets bound what they can share, which settles most pairs.  For the others the smaller set
+    is looked up in the larger.
+    """
+    def enough(shared: int, size_a: int, size_b: int) -> bool:
+        return 100 * shared >= percent * (size_a + size_b - shared)
+
+    def may_share(x: np.ndarray, y: np.ndarray) -> bool:
+        a, b = x.view("<u4"), y.view("<u4")
+        return enough(int(np.minimum(a, b).sum()), int(a.sum()), int(b.sum()))
+
+    def share(x: np.ndarray, y: np.ndarray) -> bool:
+        a, b = sorted((x.view(np.uint64), y.view(np.uint64)), key=len)
+        return enough(int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()), len(a), len(b))
 
-    whole = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("set_a")), "a").join(
-        sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("set_b")), "b")
-    return whole.select("a", "b", "set_a", "set_b").mapInArrow(probe, "a long, b long")
+    return _passing(stored(_passing(pairs, sets, "outline", may_share), "likely-pairs"), sets, "hashes", share)
 
 
 def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) -> DataFrame:
@@ -127,10 +149,11 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             own = list(_sets(batch, width))
-            yield pa.record_batch({"set_id": pa.array([_set_id(x) for x in own], pa.int64()), "hashes": pa.array([x.tobytes() for x in own], pa.binary())})
+            yield pa.record_batch({"set_id": pa.array([_set_id(x) for x in own], pa.int64()), "hashes": pa.array([x.tobytes() for x in own], pa.binary()),
+                                   "outline": pa.array([_outline(x) for x in own], pa.binary())})
 
     holders = profile.join(lists.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(docs.select("doc_id", "text").join(holders.select("doc_id"), "doc_id").mapInArrow(hashed, "set_id long, hashes binary"), "sets")
+    sets = stored(docs.select("doc_id", "text").join(holders.select("doc_id"), "doc_id").mapInArrow(hashed, "set_id long, hashes binary, outline binary"), "sets")
 
     size_fits = (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
     hubs = lists.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_id").alias("order"), F.col("set_id").alias("hub"), F.col("n").alias("n_b"))).alias("h"))
