@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.session import ensure_checkpoint_dir, scratch_path
 
@@ -25,3 +26,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keys(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Distinct keys to select rows by: sent to every executor if there are at most ``most``, else joined by a shuffle."""
+    found = stored(df.distinct(), "keys")
+    return F.broadcast(found) if found.count() <= most else found

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import components
-from cardwatch.llm.corpus import stored, table
+from cardwatch.llm.corpus import keys, stored, table
 from cardwatch.llm.text import mix, shingles, slices, utf8
 
 WIDTH = 5
 PERCENT = 80
-SKETCH = 1 << 18  # counters for how common shingles are; only their order of rarity depends on it
+SKETCH = 1 << 20  # counters for how common shingles are; only their order of rarity depends on it
 _PART = 1 << 12
 OUTLINE = 256
 
@@ -56,7 +56,7 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
             none = pa.nulls(len(batch))
             yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "n_shingles": pa.array(size), "set_id": pa.array(name),
                                    "part": none.cast(pa.int32()), "counts": none.cast(pa.binary())})
-        rows = [x.tobytes() for x in common.reshape(-1, _PART)]
+        rows = [x.tobytes() for x in np.minimum(common, 65535).astype(np.uint16).reshape(-1, _PART)]
         none = pa.nulls(len(rows), pa.int64())
         yield pa.record_batch({"doc_id": none, "n_shingles": none, "set_id": none, "part": pa.array(range(len(rows)), pa.int32()), "counts": pa.array(rows)})
 
@@ -64,14 +64,14 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def commonness(profile: DataFrame) -> np.ndarray:
-    """For each counter, 0 or how many times (as a power of two) it exceeds the usual count: SKETCH bytes."""
+    """For each counter, how far it exceeds the usual count, in half powers of two: SKETCH bytes, most of them 0."""
     def total(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counts = sum(np.frombuffer(x, np.uint32).astype(np.uint64) for x in rows["counts"])
+        counts = sum(np.frombuffer(x, np.uint16).astype(np.uint64) for x in rows["counts"])
         return pd.DataFrame({"part": [key[0]], "counts": [counts.tobytes()]})
 
     parts = profile.filter("part is not null").select("part", "counts").groupBy("part").applyInPandas(total, "part int, counts binary")
     counts = np.concatenate([np.frombuffer(r.counts, np.uint64) for r in sorted(parts.collect())])
-    return np.maximum(np.log2(np.maximum(counts, 1) / (np.median(counts) + 8)), 0).astype(np.uint8)
+    return np.maximum(2 * np.log2(np.maximum(counts, 1) / (np.median(counts) + 8)), 0).astype(np.uint8)
 
 
 def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -104,7 +104,7 @@ def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
 
 def _outline(own: np.ndarray) -> bytes:
     """How many of a set's shingles fall in each of OUTLINE classes of hashes."""
-    return np.bincount((own >> np.uint64(40)).astype(np.int64) % OUTLINE, minlength=OUTLINE).astype("<u4").tobytes()
+    return np.bincount((own >> np.uint64(40)).astype(np.int64) % OUTLINE, minlength=OUTLINE).clip(max=65535).astype("<u2").tobytes()
 
 
 def _passing(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
@@ -115,6 +115,8 @@ def _passing(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.
             keep = [test(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)) for x, y in values]
             yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep, pa.bool_()))
 
+    needed = keys(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
+    sets = sets.select("set_id", column).join(needed, "set_id", "left_semi")
     whole = pairs.join(sets.select(F.col("set_id").alias("a"), F.col(column).alias("value_a")), "a").join(
         sets.select(F.col("set_id").alias("b"), F.col(column).alias("value_b")), "b")
     return whole.select("a", "b", "value_a", "value_b").mapInArrow(probe, "a long, b long")
@@ -130,8 +132,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return 100 * shared >= percent * (size_a + size_b - shared)
 
     def may_share(x: np.ndarray, y: np.ndarray) -> bool:
-        a, b = x.view("<u4"), y.view("<u4")
-        return enough(int(np.minimum(a, b).sum()), int(a.sum()), int(b.sum()))
+        a, b = x.view("<u2").astype(int), y.view("<u2").astype(int)
+        return max(a.max(), b.max()) == 65535 or enough(int(np.minimum(a, b).sum()), int(a.sum()), int(b.sum()))
 
     def share(x: np.ndarray, y: np.ndarray) -> bool:
         a, b = sorted((x.view(np.uint64), y.view(np.uint64)), key=len)
@@ -143,8 +145,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) -> DataFrame:
     """Components (node, component) of the links between different shingle sets."""
     entries = stored(short_lists(docs, width, percent, commonness(profile)), "short-lists")
-    shared = entries.groupBy("shingle").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).filter("least < most")
-    lists = stored(entries.join(shared.select("shingle"), "shingle").distinct(), "shared-lists")
+    shared = entries.groupBy("shingle").count().filter("count > 1")
+    lists = stored(entries.join(keys(shared.select("shingle")), "shingle", "left_semi").distinct(), "shared-lists")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -153,12 +155,12 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
                                    "outline": pa.array([_outline(x) for x in own], pa.binary())})
 
     holders = profile.join(lists.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(docs.select("doc_id", "text").join(holders.select("doc_id"), "doc_id").mapInArrow(hashed, "set_id long, hashes binary, outline binary"), "sets")
+    sets = stored(docs.select("doc_id", "text").join(keys(holders.select("doc_id")), "doc_id", "left_semi").mapInArrow(hashed, "set_id long, hashes binary, outline binary"), "sets")
 
     size_fits = (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
     hubs = lists.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_id").alias("order"), F.col("set_id").alias("hub"), F.col("n").alias("n_b"))).alias("h"))
     spokes = lists.join(hubs.select("shingle", "h.hub", "h.n_b"), "shingle").filter(size_fits & (F.col("set_id") != F.col("hub")))
-    links = stored(_linked(spokes.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent), "hub-links")
+    links = stored(_linked(stored(spokes.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs"), sets, percent), "hub-links")
     joined = components(links)
 
     # Lists whose texts aren't in one component yet: compare across the components.
@@ -167,7 +169,7 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
     rest = stored(placed.join(mixed.select("shingle"), "shingle"), "mixed-lists")
     other = rest.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
     pairs = rest.join(other, "shingle").filter((F.col("component") < F.col("component_b")) & size_fits)
-    more = _linked(pairs.select(F.col("set_id").alias("a"), "b").distinct(), sets, percent)
+    more = _linked(stored(pairs.select(F.col("set_id").alias("a"), "b").distinct(), "other-pairs"), sets, percent)
     return components(links.unionByName(more))
 
 
