@@ -3,18 +3,12 @@
 For a transaction at time ``t`` the window of length ``d`` holds the same
 customer's transactions with event time in ``[t - d, t)``: a row exactly
 ``d`` earlier counts, rows at ``t`` (the row itself and same-instant peers)
-do not.  In Spark this is a range frame ``rangeBetween(-d, -1)`` over event
-time in microseconds; the three frames share one exchange and one sort.
-
-Scale: a window partition is one task, and Spark re-aggregates a sliding
-frame row by row, so a customer's cost grows with rows x rows-per-frame.
-That is cheap for ordinary customers (a week holds a few dozen rows): they
-use range frames, and their re-sent copies are removed in the same sorted
-partitions (copies are identical, hence adjacent), so the path is one
-shuffle.  A customer with more than ``dense_rows`` rows in a week - one card
-holder can hold a large share of the feed - instead gets each window as the difference of two
-exact prefix sums, computed with distributed running totals: linear work,
-split across tasks, identical results.
+do not.
+
+A window is the running total before ``t`` less the running total before
+``t - d``, which takes linear time however many rows it holds.  A customer's
+history is cut into weeks.  Each week also gets the rows of the week before,
+so a task needs two weeks of one customer at most, and the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -23,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import DAY_US, HOUR_US, WEEK_US, is_night, micros
-from cardwatch.operators.cumulative import running_totals
 
 MODEL_INPUTS = ["amount", "amount_zscore", "txn_count_1h", "txn_count_24h",
                 "amount_sum_24h", "merchant_category", "channel", "is_night"]
@@ -36,8 +29,6 @@ FEATURE_COLUMNS = ["transaction_id", "customer_id", "event_ts", "amount", "amoun
 
 # A key with more rows than this is split by time where one task would otherwise hold it whole.
 HOT_CUSTOMER_ROWS = 20_000
-# A customer with more rows than this in some 7-day bucket takes the prefix-sum path.
-DENSE_WEEK_ROWS = 256
 # At most this many of the heaviest keys take a split path (the list is broadcast as literals).
 MAX_HOT_CUSTOMERS = 10_000
 
@@ -53,19 +44,6 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_CUSTOMER_ROWS,
     return [r[0] for r in counts.collect()]
 
 
-def dense_keys(rows: DataFrame, key: str, per_week: int = DENSE_WEEK_ROWS,
-               max_keys: int = MAX_HOT_CUSTOMERS) -> list:
-    """Keys with more than ``per_week`` rows in some 7-day bucket (densest first, at most ``max_keys``).
-
-    Two partial aggregates over two columns; only the bounded key list reaches the driver.
-    """
-    weekly = rows.groupBy(key, F.floor(F.col("_t") / F.lit(WEEK_US)).alias("_w")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    dense = (weekly.groupBy(key).agg(F.max("_n").alias("_n")).where(F.col("_n") > per_week)
-             .orderBy(F.col("_n").desc()).limit(max_keys))
-    return [r[0] for r in dense.collect()]
-
-
 def _membership(key: str, values: list) -> Column:
     """Whether ``key`` is one of ``values`` (None matches a null key); never null itself."""
     present = [v for v in values if v is not None]
@@ -75,82 +53,46 @@ def _membership(key: str, values: list) -> Column:
     return member
 
 
-def _frame(lo_us: int) -> Window:
-    return Window.partitionBy("customer_id").orderBy("_t").rangeBetween(-lo_us, -1)
+# Amounts are summed exactly, to a millionth of a currency unit.
+AMOUNT_DECIMAL = "decimal(19,6)"
 
 
-def _sliding(rows: DataFrame, dedupe: bool) -> DataFrame:
-    """Window aggregates from range frames: one exchange and one sort, cheap for short frames."""
-    if dedupe:
-        in_order = Window.partitionBy("customer_id").orderBy("_t", "transaction_id")
-        rows = rows.withColumn("_prev", F.lag("transaction_id").over(in_order))
-        rows = rows.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("transaction_id"))).drop("_prev")
-    w1h, w24h, w7d = _frame(HOUR_US), _frame(DAY_US), _frame(WEEK_US)
-    return (rows
-            .withColumn("txn_count_1h", F.count(F.lit(1)).over(w1h))
-            .withColumn("txn_count_24h", F.count(F.lit(1)).over(w24h))
-            .withColumn("amount_sum_24h", F.coalesce(F.sum("amount").over(w24h), F.lit(0.0)))
-            .withColumn("amount_mean_7d", F.avg("amount").over(w7d))
-            .withColumn("amount_std_7d", F.coalesce(F.stddev_samp("amount").over(w7d), F.lit(1.0))))
-
-
-# Exact decimal types for prefix sums of amounts and of squared amounts.
-AMOUNT_DECIMAL = "decimal(38,12)"
-SQUARE_DECIMAL = "decimal(38,6)"
-_OFFSETS = [0, HOUR_US, DAY_US, WEEK_US]
-
-
-def _prefix(rows: DataFrame, dedupe: bool) -> DataFrame:
-    """Window aggregates as differences of exact prefix sums, linear in a customer's rows.
-
-    Every row asks for the customer's running totals strictly before ``t``,
-    ``t - 1h``, ``t - 24h`` and ``t - 7d``: four query rows (kind 0) are
-    merged with the data rows (kind 1) and ordered by (time, kind), so a
-    query at ``x`` sees exactly the rows before ``x``.  Counts are longs and
-    amounts exact decimals, so subtracting two prefixes loses nothing; the
-    running totals are split into ranges, never one task per customer.
-    """
+def _without_copies(rows: DataFrame, slice_keys: list[str]) -> DataFrame:
+    """Drop re-sent copies, which are neighbours in time and id order."""
+    order = Window.partitionBy(*slice_keys).orderBy("_t", "transaction_id")
+    before = F.lag("transaction_id").over(order)
+    return rows.withColumn("_copy", F.coalesce(before == F.col("transaction_id"), F.lit(False))).where(~F.col("_copy")).drop("_copy")
+
+
+def _totals_in_weeks(rows: DataFrame, dedupe: bool) -> DataFrame:
+    """Add the counts, sums and moments of each row's windows."""
+    week = F.floor(F.col("_t") / F.lit(WEEK_US))
+    slice_keys = ["customer_id", "_slice"]
+    rows = rows.withColumn("_slice", F.explode(F.array(week, week + 1)))
     if dedupe:
-        rows = rows.dropDuplicates(["transaction_id"])
+        rows = _without_copies(rows, slice_keys)
     amount = F.col("amount").cast(AMOUNT_DECIMAL)
-    data = rows.select("customer_id", "transaction_id", "_t", F.lit(1).alias("_kind"), F.lit(-1).alias("_q"),
-                       F.when(F.col("amount").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("_has"),
-                       F.coalesce(amount, F.lit(0).cast(AMOUNT_DECIMAL)).alias("_amt"))
-    queries = rows.select("customer_id", "transaction_id", F.posexplode(F.array(
-        *[F.col("_t") - F.lit(o) for o in _OFFSETS])).alias("_q", "_t")).select(
-        "customer_id", "transaction_id", "_t", F.lit(0).alias("_kind"), "_q", F.lit(0).alias("_has"),
-        F.lit(0).cast(AMOUNT_DECIMAL).alias("_amt"))
-    both = data.unionByName(queries)
-    is_data = F.col("_kind") == 1
-    totals = running_totals(both, ["customer_id"], ["_t", "_kind"], {
-        "_pc": F.when(is_data, F.lit(1)).otherwise(F.lit(0)).cast("long"),
-        "_pn": F.col("_has").cast("long"),
-        "_ps": F.col("_amt"),
-        "_pq": (F.col("_amt") * F.col("_amt")).cast(SQUARE_DECIMAL),
-    }, ranges=F.floor(F.col("_t") / F.lit(DAY_US)))
-    asked = totals.where(F.col("_kind") == 0)
-
-    def at(name: str, q: int):
-        return F.max(F.when(F.col("_q") == q, F.col(name)))
-
-    per_row = asked.groupBy("transaction_id").agg(*[
-        at(n, q).alias(f"{n}{q}") for n in ("_pc", "_pn", "_ps", "_pq") for q in range(len(_OFFSETS))])
-    n7 = F.col("_pn0") - F.col("_pn3")
-    s7 = (F.col("_ps0") - F.col("_ps3")).cast("double")
-    q7 = (F.col("_pq0") - F.col("_pq3")).cast("double")
-    var7 = (q7 - s7 * s7 / n7) / (n7 - 1)
-    stats = per_row.select(
-        "transaction_id",
-        (F.col("_pc0") - F.col("_pc1")).alias("txn_count_1h"),
-        (F.col("_pc0") - F.col("_pc2")).alias("txn_count_24h"),
-        (F.col("_ps0") - F.col("_ps2")).cast("double").alias("amount_sum_24h"),
-        F.when(n7 > 0, s7 / n7).alias("amount_mean_7d"),
-        F.when(n7 >= 2, F.sqrt(F.greatest(var7, F.lit(0.0)))).otherwise(F.lit(1.0)).alias("amount_std_7d"))
-    return rows.join(stats, "transaction_id")
-
-
-def lookback_features(txns: DataFrame, dense_rows: int = DENSE_WEEK_ROWS, dedupe: bool = True,
-                      hot: list | None = None) -> DataFrame:
+    measures = {"rows": F.lit(1), "values": F.when(amount.isNotNull(), 1).otherwise(0), "sum": amount, "squares": amount * amount}
+    in_time = Window.partitionBy(*slice_keys).orderBy("_t")
+
+    def within(measure: str, length: int) -> Column:
+        def before(gap: int) -> Column:
+            return F.coalesce(F.sum(measures[measure]).over(in_time.rangeBetween(Window.unboundedPreceding, -gap - 1)), F.lit(0))
+        return before(0) - before(length)
+
+    totals = rows.select(
+        "*", within("rows", HOUR_US).alias("txn_count_1h"), within("rows", DAY_US).alias("txn_count_24h"),
+        within("sum", DAY_US).cast("double").alias("amount_sum_24h"),
+        within("values", WEEK_US).alias("_n"), within("sum", WEEK_US).alias("_s"), within("squares", WEEK_US).alias("_q"))
+    n = F.col("_n")
+    spread = (n * F.col("_q") - F.col("_s") * F.col("_s")).cast("double")
+    return totals.where(F.col("_slice") == week).select(
+        *[c for c in totals.columns if c not in ("_slice", "_n", "_s", "_q")],
+        F.when(n > 0, F.col("_s").cast("double") / n).alias("amount_mean_7d"),
+        F.when(n > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (n * (n - 1)))).otherwise(F.lit(1.0)).alias("amount_std_7d"))
+
+
+def lookback_features(txns: DataFrame, dedupe: bool = True) -> DataFrame:
     """Look-back features of every transaction with an event time.
 
     Output columns (in order): ``transaction_id, customer_id, event_ts,
@@ -163,20 +105,10 @@ def lookback_features(txns: DataFrame, dense_rows: int = DENSE_WEEK_ROWS, dedupe
     * ``amount_std_7d`` is the sample deviation, 1.0 below two values;
     * ``amount_zscore = (amount - mean) / max(std, 1)``, 0 when amount or mean is null;
     * null ``customer_id`` rows form one customer.
-
-    Customers with more than ``dense_rows`` rows in some 7-day bucket (or
-    those listed in ``hot``) take the prefix-sum path; all others the
-    range-frame path.
     """
     extra = [c for c in txns.columns if c not in FEATURE_COLUMNS]
     rows = txns.where(F.col("event_ts").isNotNull()).withColumn("_t", micros("event_ts"))
-    if hot is None:
-        hot = dense_keys(rows, "customer_id", dense_rows)
-    if hot:
-        is_hot = _membership("customer_id", hot)
-        out = _sliding(rows.where(~is_hot), dedupe).unionByName(_prefix(rows.where(is_hot), dedupe))
-    else:
-        out = _sliding(rows, dedupe)
+    out = _totals_in_weeks(rows, dedupe)
     zscore = F.coalesce((F.col("amount") - F.col("amount_mean_7d"))
                         / F.greatest(F.col("amount_std_7d"), F.lit(1.0)), F.lit(0.0))
     out = out.withColumn("amount_zscore", zscore).withColumn("is_night", is_night("event_ts"))

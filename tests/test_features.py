@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 
@@ -115,15 +116,24 @@ def _random_rows(seed: int, n: int):
     return rows
 
 
-def test_split_customers_match_single_partitions(spark):
-    """Dense customers take the prefix-sum path; results equal the range-frame path."""
-    df = txns(spark, _random_rows(3, 600))
-    whole = feature_table(df, hot=[]).orderBy("transaction_id").collect()
-    split = feature_table(df, hot=[1, None]).orderBy("transaction_id").collect()
-    assert len(whole) == len(split) == 600
-    for a, b in zip(whole, split):
-        for c in FEATURE_COLUMNS:
-            assert same(a[c], b[c]), c
+def test_windows_match_brute_force(spark):
+    rows = _random_rows(3, 600)
+    out = by_id(lookback_features(txns(spark, rows)))
+    distinct = {r[0]: r for r in rows}.values()
+    assert len(out) == 600
+    for tid, customer, ts, _ in distinct:
+        past = [(ts - r[2], r[3]) for r in distinct if r[1] == customer and r[2] < ts]
+        day = [a for gap, a in past if gap <= dt.timedelta(days=1)]
+        week = [a for gap, a in past if gap <= dt.timedelta(days=7) and a is not None]
+        assert out[tid]["txn_count_1h"] == sum(gap <= dt.timedelta(hours=1) for gap, _ in past)
+        assert out[tid]["txn_count_24h"] == len(day)
+        assert out[tid]["amount_sum_24h"] == pytest.approx(sum(a for a in day if a is not None), abs=1e-9)
+        assert out[tid]["amount_std_7d"] == pytest.approx(statistics.stdev(week) if len(week) > 1 else 1.0, abs=1e-9)
+
+
+def test_deviation_of_large_amounts_that_differ_by_a_cent(spark):
+    rows = [(i, 1, T0 + dt.timedelta(minutes=i), 123456.78 + 0.01 * (i % 2)) for i in range(11)]
+    assert by_id(lookback_features(txns(spark, rows)))[10]["amount_std_7d"] == pytest.approx(0.00527, abs=1e-5)
 
 
 def test_later_rows_never_change_earlier_features(spark):
