@@ -67,14 +67,14 @@ def ranking_metrics(pairs: DataFrame, by: list[str], score: str = "score", label
     agg = curve.groupBy(*by).agg(
         F.first("P").alias("P"), F.first("N").alias("N"),
         F.sum(F.col("pos") * F.col("_prec")).alias("_ap_num"),
-        F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos"))).alias("_auc_num"),
+        F.sum(F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos"))).alias("_auc_num"),
         best.alias("_best"))
     positives = F.col("P")
     return agg.select(
         *by, (F.col("P") + F.col("N")).cast("long").alias("rows"), positives.cast("long").alias("positives"),
         F.when(positives > 0, F.col("_ap_num") / positives).alias("pr_auc"),
         F.when((positives > 0) & (F.col("N") > 0),
-               F.col("_auc_num") / (2.0 * positives * F.col("N"))).alias("roc_auc"),
+               F.col("_auc_num") / (2.0 * positives.cast("double") * F.col("N"))).alias("roc_auc"),
         F.col("_best._s").alias("best_threshold"), F.col("_best._p").alias("best_precision"),
         F.col("_best._r").alias("best_recall"), F.col("_best._fb").alias("best_fbeta"))
 
