@@ -133,12 +133,12 @@ def inner_products(x: np.ndarray, query: np.ndarray) -> np.ndarray:
     return (x.astype(float) * query.astype(float)).sum(1)
 
 
-def nearest(vectors: DataFrame, query_every: int = QUERY_EVERY, k: int = NEAREST, probes: int = 32) -> DataFrame:
+def nearest(vectors: DataFrame, query_every: int = QUERY_EVERY, k: int = NEAREST, probes: float = 0.75) -> DataFrame:
     """The k rows with the largest inner product for each row whose vec_id is divisible by ``query_every``, itself left out.
 
     Columns: query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id. ``vectors`` has vec_id and
     embedding.  Rows that can't be compared (see ``usable``) are neither queries nor found.  Rows that repeat a
-    vec_id with the same vector count once.
+    vec_id with the same vector count once.  A query visits the share ``probes`` of the lists, but 32 at least.
     """
     rows = stored(usable(vectors), "vectors")
     nodes = stored(distinct_vectors(rows, k + 1), "distinct-vectors")
@@ -159,7 +159,7 @@ def nearest(vectors: DataFrame, query_every: int = QUERY_EVERY, k: int = NEAREST
     asked = stored(asked, "queries")
     parts = stored(entries.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")), "list-parts")
     queries = (nodes.join(asked.select("node").distinct(), "node").select("node", "vector")
-               .mapInPandas(routed(probes, True), "node long, vector binary, list int").join(F.broadcast(parts), "list")
+               .mapInPandas(routed(max(32, round(probes * len(index.centres))), True), "node long, vector binary, list int").join(F.broadcast(parts), "list")
                .select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", "vector"))
     split = entries.join(F.broadcast(parts), "list").select("list", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), "node", "vector")
 
