@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND_US = 1_000_000
 HOUR_US = 3_600 * 1_000_000
 DAY_US = 24 * HOUR_US
 WEEK_US = 7 * DAY_US

@@ -82,6 +82,7 @@ def _totals_in_weeks(rows: DataFrame, dedupe: bool) -> DataFrame:
 
     totals = rows.select(
         "*", within("rows", HOUR_US).alias("txn_count_1h"), within("rows", DAY_US).alias("txn_count_24h"),
+        within("rows", WEEK_US).alias("txn_count_7d"),
         within("sum", DAY_US).cast("double").alias("amount_sum_24h"),
         within("values", WEEK_US).alias("_n"), within("sum", WEEK_US).alias("_s"), within("squares", WEEK_US).alias("_q"))
     n = F.col("_n")
@@ -97,8 +98,8 @@ def lookback_features(txns: DataFrame, dedupe: bool = True) -> DataFrame:
 
     Output columns (in order): ``transaction_id, customer_id, event_ts,
     amount, amount_zscore, txn_count_1h, txn_count_24h, amount_sum_24h,
-    merchant_category, channel, is_night`` plus ``amount_mean_7d`` and
-    ``amount_std_7d``, and every other input column unchanged.
+    merchant_category, channel, is_night`` plus ``amount_mean_7d``,
+    ``amount_std_7d`` and ``txn_count_7d``, and every other input column unchanged.
 
     * counts include rows with a null amount; sums and moments use non-null amounts;
     * ``amount_sum_24h`` is 0 for an empty window;
@@ -112,7 +113,7 @@ def lookback_features(txns: DataFrame, dedupe: bool = True) -> DataFrame:
     zscore = F.coalesce((F.col("amount") - F.col("amount_mean_7d"))
                         / F.greatest(F.col("amount_std_7d"), F.lit(1.0)), F.lit(0.0))
     out = out.withColumn("amount_zscore", zscore).withColumn("is_night", is_night("event_ts"))
-    return out.select(*FEATURE_COLUMNS, "amount_mean_7d", "amount_std_7d", *extra)
+    return out.select(*FEATURE_COLUMNS, "amount_mean_7d", "amount_std_7d", "txn_count_7d", *extra)
 
 
 def feature_table(txns: DataFrame, **kwargs) -> DataFrame:

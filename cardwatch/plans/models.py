@@ -1,11 +1,9 @@
 """Model jobs: train and register, score weekly batches, score by key, drifted batch, gate, backtest.
 
-Models live in the workspace's ``registry`` (``sources.model_store``).  The
-registry tables given with the data (``model_versions``, ``alias_events``)
-hold the history of earlier versions; new versions are numbered after the
-largest version found in either.  Scoring uses the current champion when
-its fitted files are in the store, else the newest fitted version, and
-trains one first when the store holds none.
+The registry tables given with the data (``model_versions``, ``alias_events``, ``model_trees``) name the
+champion and hold its trees; all scoring uses them.  Versions trained here are kept in the workspace's
+``registry`` (``sources.model_store``) and numbered after the largest version found in either.  Alias
+moves that the gate makes are kept there too; scoring follows them where it is told to.
 """
 
 from __future__ import annotations
@@ -13,9 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +25,13 @@ from cardwatch.operators import transactions as tx
 from cardwatch.operators.asof import asof_join
 from cardwatch.operators.models import GBT_PARAMS, score, train_classifier
 from cardwatch.operators.registry import champion_versions
+from cardwatch.operators.tree_scores import score_with_trees, version_trees
 from cardwatch.plans.common import load, workspace
 from cardwatch.plans.features import label_rows
 from cardwatch.session import cut_lineage
 from cardwatch.sources import synth
 from cardwatch.sources.model_store import ModelStore
-from cardwatch.sources.tables import append_batch
+from cardwatch.sources.tables import replace_partitions
 
 MODEL_NAME = "txn_risk"
 MARGIN = 0.005
@@ -55,9 +55,9 @@ def training_rows(raw: DataFrame, fraction: float = 0.8) -> DataFrame:
     return sp.time_split(matched.select("transaction_id", "event_ts", *inputs, "is_fraud"), fraction)
 
 
-def holdout_metrics(model: PipelineModel, holdout: DataFrame) -> dict:
-    """Rows, positives, average precision, ROC-AUC and best F2 threshold of a model on holdout rows."""
-    scored = score(model, holdout).select(F.col("fraud_probability").alias("score"), F.col("is_fraud").alias("label"))
+def holdout_metrics(scored: DataFrame) -> dict:
+    """Rows, positives, average precision, ROC-AUC and best F2 threshold of scored holdout rows."""
+    scored = scored.select(F.col("fraud_probability").alias("score"), F.col("is_fraud").alias("label"))
     row = rk.ranking_metrics(scored.withColumn("_all", F.lit(1)), ["_all"]).first()
     if row is None:
         return {"rows": 0, "positives": 0, "pr_auc": None, "roc_auc": None, "best_threshold": None}
@@ -88,7 +88,7 @@ def model_train_register(spark: SparkSession, data_dir: str, model_name: str = M
     train, holdout = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "holdout")
     p = {**GBT_PARAMS, **(params or {})}
     model = train_classifier(train, params=p)
-    m = holdout_metrics(model, holdout)
+    m = holdout_metrics(score(model, holdout))
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.max("event_ts").alias("until"),
                       F.count_if(F.col("is_fraud") == 0).alias("neg"),
                       F.count_if(F.col("is_fraud") == 1).alias("pos")).first()
@@ -107,36 +107,62 @@ def model_train_register(spark: SparkSession, data_dir: str, model_name: str = M
     return spark.createDataFrame(row, schema)
 
 
-def champion_model(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
-                   out_dir: str | None = None) -> tuple[int, PipelineModel]:
-    """The version and fitted model used for scoring (training one first if the store is empty)."""
-    store = store_for(spark, data_dir, out_dir)
-    events = load(spark, data_dir, "alias_events").unionByName(store.aliases())
-    champ = champion_versions(events).where(F.col("model_name") == model_name).first()
-    if champ is not None and store.has_model(model_name, champ["version"]):
-        return int(champ["version"]), store.load(model_name, champ["version"])
-    saved = store.versions().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
-    if saved is None or not store.has_model(model_name, saved):
-        model_train_register(spark, data_dir, model_name, out_dir=out_dir)
-        saved = store.versions().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
-    return int(saved), store.load(model_name, saved)
-
-
-def scored_transactions(raw: DataFrame, model: PipelineModel) -> DataFrame:
-    """Features, champion probability and week batch of every distinct timed transaction."""
+def champion_version(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
+                     out_dir: str | None = None, own_moves: bool = False) -> int:
+    """The version the champion alias points to.
+
+    The given log of alias moves decides.  With ``own_moves``, the moves that
+    gate runs left in the workspace's registry count as well.
+    """
+    events = load(spark, data_dir, "alias_events")
+    if own_moves:
+        events = events.unionByName(store_for(spark, data_dir, out_dir).aliases())
+    champion = champion_versions(events).where(F.col("model_name") == model_name).first()
+    if champion is None:
+        raise ValueError(f"{model_name} has no champion")
+    return int(champion["version"])
+
+
+def version_scorer(spark: SparkSession, data_dir: str, version: int, model_name: str = MODEL_NAME,
+                   out_dir: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the version's ``fraud_probability`` to feature rows.
+
+    It applies the version's registered trees, or the model saved in the
+    workspace if the version was trained there.
+    """
+    trees = version_trees(load(spark, data_dir, "model_trees"), model_name, version)
+    if trees:
+        return lambda rows: score_with_trees(rows, trees)
+    model = store_for(spark, data_dir, out_dir).load(model_name, version)
+    return lambda rows: score(model, rows)
+
+
+def champion_scorer(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME, out_dir: str | None = None,
+                    own_moves: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """The scoring function of the current champion."""
+    version = champion_version(spark, data_dir, model_name, out_dir, own_moves)
+    return version_scorer(spark, data_dir, version, model_name, out_dir)
+
+
+def scored_transactions(raw: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Features, fraud probability and week batch of every distinct timed transaction."""
     feats = tx.with_week_batch(fe.lookback_features(raw), tx.first_event_time(raw))
-    return score(model, feats).select(*PREDICTION_COLUMNS)
+    return scorer(feats).select(*PREDICTION_COLUMNS)
 
 
 def weekly_batch_scoring(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
-                         out_dir: str | None = None) -> DataFrame:
-    """Score every transaction with the champion and write the predictions table partitioned by batch."""
+                         out_dir: str | None = None, own_moves: bool = False) -> DataFrame:
+    """Score every transaction with the champion and write the predictions table partitioned by batch.
+
+    The row count and mean probability of each batch are written beside it as ``batch_report``.
+    """
     root = workspace(spark, data_dir, out_dir)
-    _, model = champion_model(spark, data_dir, model_name, out_dir)
-    scored = scored_transactions(load(spark, data_dir, "card_txns"), model)
+    scorer = champion_scorer(spark, data_dir, model_name, out_dir, own_moves)
     path = os.path.join(root, "scored_predictions")
-    scored.write.mode("overwrite").partitionBy("batch").parquet(path)
-    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+    scored_transactions(load(spark, data_dir, "card_txns"), scorer).write.mode("overwrite").partitionBy("batch").parquet(path)
+    written = spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+    batch_report(written).write.mode("overwrite").parquet(os.path.join(root, "batch_report"))
+    return written
 
 
 def batch_report(predictions: DataFrame) -> DataFrame:
@@ -148,7 +174,7 @@ def batch_report(predictions: DataFrame) -> DataFrame:
 def score_by_key(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
                  out_dir: str | None = None) -> DataFrame:
     """Score rows holding only (transaction_id, event_ts) by fetching their features point-in-time."""
-    _, model = champion_model(spark, data_dir, model_name, out_dir)
+    scorer = champion_scorer(spark, data_dir, model_name, out_dir)
     raw = load(spark, data_dir, "card_txns")
     keys = tx.timed_transactions(raw).select("transaction_id", "event_ts")
     features = fe.feature_table(raw).select("transaction_id", F.col("event_ts").alias("feature_ts"),
@@ -157,7 +183,7 @@ def score_by_key(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAM
     found = matched.where(F.col("feature_ts").isNotNull())
     missing = matched.where(F.col("feature_ts").isNull()).select(
         "transaction_id", "event_ts", F.lit(None).cast("double").alias("fraud_probability"))
-    return score(model, found).select("transaction_id", "event_ts", "fraud_probability").unionByName(missing)
+    return scorer(found).select("transaction_id", "event_ts", "fraud_probability").unionByName(missing)
 
 
 def drifted_batch_append(spark: SparkSession, data_dir: str, days: int = 14, drift: float = 0.6,
@@ -165,38 +191,37 @@ def drifted_batch_append(spark: SparkSession, data_dir: str, days: int = 14, dri
     """Generate a drifted batch from the feed's customer profiles, score it, append it as ``drifted``.
 
     The batch starts the day after the feed's last event and takes ids above
-    the feed's largest, so it never collides with real rows.  Returns the
-    appended rows.
+    the feed's largest, so it never collides with real rows.  A rerun replaces
+    the batch.  Returns its rows.
     """
     root = workspace(spark, data_dir, out_dir)
-    _, model = champion_model(spark, data_dir, model_name, out_dir)
+    scorer = champion_scorer(spark, data_dir, model_name, out_dir)
     raw = load(spark, data_dir, "card_txns")
-    bounds = raw.agg(F.max("event_ts").alias("last"), F.max("transaction_id").alias("top")).first()
-    start = dt.datetime.combine(bounds["last"].date() + dt.timedelta(days=1), dt.time())
-    batch = synth.generate(synth.customer_profiles(raw), days, start, drift=drift, seed=seed,
-                           id_offset=int(bounds["top"]) + 1)
-    feats = fe.lookback_features(batch.withColumn("received_at", F.col("event_ts")))
-    scored = score(model, feats).withColumn("batch", F.lit("drifted")).select(*PREDICTION_COLUMNS)
+    bounds = raw.agg(F.date_add(F.to_date(F.max("event_ts")), 1).alias("next_day"), F.max("transaction_id").alias("top")).first()
+    batch = synth.generate(synth.customer_profiles(raw), days, dt.datetime.combine(bounds["next_day"], dt.time()),
+                           drift=drift, seed=seed, id_offset=int(bounds["top"]) + 1)
+    scored = scorer(fe.lookback_features(batch)).withColumn("batch", F.lit("drifted")).select(*PREDICTION_COLUMNS)
     path = os.path.join(root, "scored_predictions")
-    append_batch(scored.drop("batch"), path, "drifted")
+    replace_partitions(scored, path, ["batch"])
     return spark.read.parquet(path).where(F.col("batch") == "drifted").select(*PREDICTION_COLUMNS)
 
 
 def promotion_gate_run(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
                        margin: float = MARGIN, params: dict | None = None,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, own_moves: bool = False) -> DataFrame:
     """Train a challenger on older rows, score it and the champion on the same holdout, promote on margin.
 
     The challenger is registered as a new version either way; the champion
     alias moves only when it wins.  Both holdout results go to the registry.
     """
     store = store_for(spark, data_dir, out_dir)
-    champ_version, champ = champion_model(spark, data_dir, model_name, out_dir)
+    champ_version = champion_version(spark, data_dir, model_name, out_dir, own_moves)
+    champion = version_scorer(spark, data_dir, champ_version, model_name, out_dir)
     rows = cut_lineage(training_rows(load(spark, data_dir, "card_txns")))
     train, holdout = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "holdout")
     p = {**GBT_PARAMS, **(params or {})}
     challenger = train_classifier(train, params=p, seed=11)
-    cm, nm = holdout_metrics(champ, holdout), holdout_metrics(challenger, holdout)
+    cm, nm = holdout_metrics(champion(holdout)), holdout_metrics(score(challenger, holdout))
     promoted = (cm["pr_auc"] is not None and nm["pr_auc"] is not None and nm["pr_auc"] > cm["pr_auc"] + margin)
     version = next_version(spark, data_dir, store, model_name)
     until = train.agg(F.max("event_ts")).first()[0]
@@ -232,7 +257,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first_test: int =
         batch = f"week_{week:02d}"
         train, test = rows.where(F.col("_week") < week), rows.where(F.col("_week") == week)
         model = train_classifier(train, params=p)
-        m = holdout_metrics(model, test)
+        m = holdout_metrics(score(model, test))
         return (batch, int(train.count()), int(m["rows"]), int(m["positives"]),
                 m["pr_auc"] if m["positives"] else None)
 
@@ -241,3 +266,37 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first_test: int =
         results = list(pool.map(one, tests))
     schema = "batch string, train_rows long, test_rows long, test_positives long, pr_auc double"
     return spark.createDataFrame(results, schema)
+
+
+def registry_reevaluation(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
+                          out_dir: str | None = None) -> DataFrame:
+    """Score one recent holdout with every registered version of a model.
+
+    The holdout is the newest fifth of the labelled rows, after the last
+    training cut-off of any version.  The rows join the evaluations table;
+    thresholds of versions registered without one go to ``version_thresholds``.
+    """
+    root = workspace(spark, data_dir, out_dir)
+    registered = load(spark, data_dir, "model_versions").where(F.col("model_name") == model_name).select(
+        "version", "trained_until", F.col("metrics.best_threshold").isNull().alias("lacks_threshold")).dropDuplicates(["version"])
+    versions = registered.collect()
+    champion = champion_version(spark, data_dir, model_name)
+    labelled = fe.lookback_features(load(spark, data_dir, "card_txns")).where(F.col("is_fraud").isNotNull())
+    seen_until = registered.select(F.max("trained_until")).scalar()
+    holdout = cut_lineage(sp.time_split(cut_lineage(labelled)).where(
+        (F.col("split") == "holdout") & (seen_until.isNull() | (F.col("event_ts") > seen_until))))
+    scored = [version_scorer(spark, data_dir, v["version"], model_name, out_dir)(holdout).select(
+        F.lit(v["version"]).alias("version"), F.col("fraud_probability").alias("score"), F.col("is_fraud").alias("label"))
+        for v in versions]
+    metrics = rk.ranking_metrics(reduce(DataFrame.unionByName, scored), ["version"])
+    size = holdout.agg(F.count(F.lit(1)).alias("holdout_rows"), F.count_if(F.col("is_fraud") == 1).alias("holdout_positives"))
+    result = registered.join(metrics, "version", "left").join(F.broadcast(size)).select(
+        "version", (F.col("version") == champion).alias("is_champion"), "holdout_rows", "holdout_positives",
+        "pr_auc", "roc_auc", "best_threshold", "lacks_threshold")
+    result = cut_lineage(result)
+    result.where("lacks_threshold").select(F.lit(model_name).alias("model_name"), "version", "best_threshold") \
+        .write.mode("overwrite").parquet(os.path.join(root, "version_thresholds"))
+    result = result.drop("lacks_threshold")
+    result.withColumn("evaluated_at", F.current_timestamp()).write.mode("append").parquet(
+        os.path.join(root, "registry_evaluations"))
+    return result

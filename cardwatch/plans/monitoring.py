@@ -23,7 +23,9 @@ from cardwatch.operators.features import (CATEGORICAL_INPUTS, FEATURE_TABLE_SQL,
                                           lookback_features)
 from cardwatch.operators.ranking import ranking_metrics
 from cardwatch.plans.common import TIMED_TXNS_SQL, load, workspace
+from cardwatch.plans.models import drifted_batch_append, weekly_batch_scoring
 from cardwatch.session import cut_lineage, materialize
+from cardwatch.sources.tables import replace_partitions
 
 BASELINE = "week_00"
 
@@ -328,20 +330,46 @@ def monitoring_run(spark: SparkSession, data_dir: str, baseline: str = BASELINE,
                    checked_at: dt.datetime | None = None, out_dir: str | None = None) -> dict:
     """Run the monitor; return the metrics table, the fired alerts and the retrain flag."""
     root = workspace(spark, data_dir, out_dir)
-    checked_at = checked_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    checked_at = checked_at or dt.datetime.now(dt.timezone.utc)
     raw = load(spark, data_dir, "card_txns")
     feats = cut_lineage(feature_batches(raw).select("batch", *NUMERIC_INPUTS, *CATEGORICAL_INPUTS))
     served = cut_lineage(sc.served_transactions(load(spark, data_dir, "score_log"), raw)
                          .select("batch", "fraud_probability", "is_fraud"))
     batches = feats.select("batch").distinct()
-    metrics = monitoring_metrics(feats, served, batches, baseline, checked_at)
+    return _published(monitoring_metrics(feats, served, batches, baseline, checked_at), root, "weekly")
+
+
+def _published(metrics: DataFrame, root: str, monitor: str) -> dict:
+    """Replace the monitor's rows in the monitoring-metrics table; return them, the fired alerts and the retrain flag."""
     path = os.path.join(root, "monitoring_metrics")
-    metrics.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    replace_partitions(metrics.withColumn("monitor", F.lit(monitor)), path, ["monitor"])
+    written = metrics.sparkSession.read.parquet(path).where(F.col("monitor") == monitor).select(*metrics.columns)
     fired = written.where(F.col("alert") != "ok")
     return {"metrics": written, "fired": fired, "retrain_needed": fired.limit(1).count() > 0}
 
 
+def drifted_monitoring_run(spark: SparkSession, data_dir: str, baseline: str = BASELINE,
+                           checked_at: dt.datetime | None = None, out_dir: str | None = None) -> dict:
+    """Score the feed and a synthetic drifted batch, then measure that batch against the baseline.
+
+    Features, scores and labels all come from the predictions table.
+    Returns the metrics, the fired alerts and the retrain flag.
+    """
+    root = workspace(spark, data_dir, out_dir)
+    weekly = weekly_batch_scoring(spark, data_dir, out_dir=out_dir).where(F.col("batch") == baseline)
+    drifted = drifted_batch_append(spark, data_dir, out_dir=out_dir)
+    rows = cut_lineage(weekly.unionByName(drifted))
+    metrics = monitoring_metrics(rows, rows, rows.select("batch").distinct(), baseline,
+                                 checked_at or dt.datetime.now(dt.timezone.utc))
+    return _published(metrics, root, "drifted")
+
+
+def drifted_batch_monitor(spark: SparkSession, data_dir: str, baseline: str = BASELINE,
+                          out_dir: str | None = None) -> DataFrame:
+    """Metrics and alerts of the synthetic drifted batch: shows that the monitor fires on known drift."""
+    return drifted_monitoring_run(spark, data_dir, baseline, out_dir=out_dir)["metrics"]
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "metric_history")
 

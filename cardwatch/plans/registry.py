@@ -5,24 +5,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwatch.operators import registry as rg
 from cardwatch.plans.common import load, workspace
-from cardwatch.sources.model_store import ModelStore
 
 
 def champion_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each model's champion with threshold and input order; its saved files are exported for serving.
+    """Each model's champion with threshold and input order; its trees are exported for serving.
 
-    For every champion whose fitted model is in the model store, the model
-    folder is copied to ``<workspace>/export/<model>/<version>`` and its
-    threshold and input order are written beside it as JSON.
+    ``<workspace>/export/trees`` holds the champions' trees and
+    ``<workspace>/export/serving`` their thresholds and input orders as JSON.
+    Both are replaced on every run.
     """
     report = rg.champion_export(load(spark, data_dir, "model_versions"), load(spark, data_dir, "alias_events"))
-    root = workspace(spark, data_dir, out_dir)
-    store = ModelStore(spark, os.path.join(root, "registry"))
-    store.export(report, os.path.join(root, "export"))
+    root = os.path.join(workspace(spark, data_dir, out_dir), "export")
+    trees = load(spark, data_dir, "model_trees").join(report.select("model_name", "version"), ["model_name", "version"])
+    trees.write.mode("overwrite").partitionBy("model_name", "version").parquet(os.path.join(root, "trees"))
+    report.select("model_name", "version", "best_threshold", "feature_order").write.mode("overwrite") \
+        .option("ignoreNullFields", "false").json(os.path.join(root, "serving"))
     return report
 
 
@@ -68,13 +68,3 @@ SELECT model_name, version, created_at, origin,
   metrics.incumbent_pr_auc AS incumbent_pr_auc, len(feature_order)::INTEGER AS n_features
 FROM model_versions
 """
-
-
-def champion_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``model_name, version`` of each current champion."""
-    return rg.champion_versions(load(spark, data_dir, "alias_events")).select("model_name", "version")
-
-
-def has_champion(events: DataFrame, model_name: str) -> bool:
-    """Whether ``model_name`` has ever had a champion alias."""
-    return events.where((F.col("model_name") == model_name) & (F.col("alias") == "champion")).limit(1).count() > 0

@@ -54,6 +54,19 @@ MODEL_VERSIONS = T.StructType([
     T.StructField("origin", T.StringType()),
 ])
 
+MODEL_TREES = T.StructType([
+    T.StructField("tree_id", T.LongType()),
+    T.StructField("model_name", T.StringType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("round", T.LongType()),
+    T.StructField("splits", T.ArrayType(T.StructType([
+        T.StructField("feature", T.StringType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("category", T.StringType()),
+    ]))),
+    T.StructField("leaves", T.ArrayType(T.DoubleType())),
+])
+
 ALIAS_EVENTS = T.StructType([
     T.StructField("model_name", T.StringType()),
     T.StructField("alias", T.StringType()),
@@ -76,6 +89,7 @@ SCHEMAS = {
     "card_txns": CARD_TXNS,
     "score_log": SCORE_LOG,
     "model_versions": MODEL_VERSIONS,
+    "model_trees": MODEL_TREES,
     "alias_events": ALIAS_EVENTS,
     "metric_history": METRIC_HISTORY,
 }
@@ -97,20 +111,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the rows and schema of the Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def append_batch(scored: DataFrame, path: str, label: str, batch_col: str = "batch") -> None:
-    """Append a scored batch under a fixed batch label; the table is partitioned by batch."""
-    (scored.withColumn(batch_col, F.lit(label))
-     .write.mode("append").partitionBy(batch_col).parquet(path))
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``, so a rerun replaces its own rows."""
     spark = df.sparkSession
