@@ -9,10 +9,10 @@ from collections.abc import Iterable
 import duckdb
 import pandas as pd
 
-from cardwatch.plans import evaluation, features, monitoring, registry, reports
+from cardwatch.plans import customers, evaluation, features, monitoring, registry, reports
 
 TABLES = ["card_txns", "score_log", "model_versions", "alias_events", "metric_history"]
-PLAN_MODULES = [evaluation, features, monitoring, registry, reports]
+PLAN_MODULES = [customers, evaluation, features, monitoring, registry, reports]
 
 
 def data_root() -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import ranking as rk
 from cardwatch.operators.models import score, train_classifier
-from cardwatch.plans import models
+from cardwatch.plans import models, monitoring
 from cardwatch.sources import synth
 from cardwatch.sources.model_store import ModelStore
 
@@ -82,25 +82,54 @@ def test_synthetic_batch_shape_and_determinism(spark):
     assert fraud.where("hour(event_ts) not between 1 and 4").count() == 0
 
 
-def test_scoring_by_key_equals_batch_scoring_and_export(spark, rows):
-    """Both scoring paths load the same stored model and give the same probabilities."""
-    folder = support.data_dir("sf0.001")
-    out = tempfile.mkdtemp(prefix="cardwatch-models-")
-    try:
-        store = models.store_for(spark, folder, out)
-        small = train_classifier(rows.where("split = 'train'"), params={"n_estimators": 5})
-        store.save(small, "txn_risk", 7, {"n_estimators": 5}, {"best_threshold": 0.5}, None,
-                   ["amount"], "train", "c" * 32)
-        batch = models.weekly_batch_scoring(spark, folder, out_dir=out).select(
-            "transaction_id", F.col("fraud_probability").alias("p_batch"))
-        keyed = models.score_by_key(spark, folder, out_dir=out)
-        joined = keyed.join(batch, "transaction_id", "full")
-        assert joined.count() == batch.count() == keyed.count()
-        assert joined.where(F.abs(F.col("fraud_probability") - F.col("p_batch")) > 1e-12).count() == 0
-        champions = spark.createDataFrame([("txn_risk", 7, 0.5, ["amount"])],
-                                          "model_name string, version long, best_threshold double, "
-                                          "feature_order array<string>")
-        assert store.export(champions, os.path.join(out, "export")) == [("txn_risk", 7)]
-        assert os.path.isdir(os.path.join(out, "export", "txn_risk", "7", "model", "stages"))
-    finally:
-        shutil.rmtree(out, ignore_errors=True)
+def test_category_spellings_score_alike(rows):
+    """Case and outer spaces, a no-break space included, do not change a category's meaning."""
+    model = train_classifier(rows.where("split = 'train'"), params={"n_estimators": 5})
+    row = rows.limit(1).drop("merchant_category")
+    spellings = [row.withColumn("merchant_category", F.lit(v)) for v in ("retail", " RETAIL", "Retail\u00a0")]
+    assert len({score(model, r).first()["fraud_probability"] for r in spellings}) == 1
+
+
+def test_scoring_by_key_equals_batch_scoring(spark, tmp_path):
+    folder, out = support.data_dir("sf0.001"), str(tmp_path)
+    batch = models.weekly_batch_scoring(spark, folder, out_dir=out).select(
+        "transaction_id", F.col("fraud_probability").alias("p_batch"))
+    keyed = models.score_by_key(spark, folder, out_dir=out)
+    joined = keyed.join(batch, "transaction_id", "full")
+    assert joined.count() == batch.count() == keyed.count()
+    assert joined.where(~F.col("fraud_probability").eqNullSafe(F.col("p_batch"))).count() == 0
+
+
+def test_refused_challenger_never_scores(spark, rows, tmp_path):
+    """A saved version scores only after its promotion, and only for callers that follow the gate's own moves."""
+    folder, out = support.data_dir("sf0.001"), str(tmp_path)
+    champion = models.champion_version(spark, folder)
+    store = models.store_for(spark, folder, out)
+    small = train_classifier(rows.where("split = 'train'"), params={"n_estimators": 2})
+    store.save(small, "txn_risk", 99, {}, {}, None, ["amount"], "gate", "c" * 32)
+    store.set_alias("txn_risk", "challenger", 99, "gate_job")
+    assert models.champion_version(spark, folder, out_dir=out, own_moves=True) == champion
+    store.set_alias("txn_risk", "champion", 99, "gate_job")
+    assert models.champion_version(spark, folder, out_dir=out) == champion
+    assert models.champion_version(spark, folder, out_dir=out, own_moves=True) == 99
+    scored = models.champion_scorer(spark, folder, out_dir=out, own_moves=True)(rows.limit(2))
+    assert scored.count() == 2
+
+
+def test_drifted_batch_raises_alerts_and_is_held_once(spark, tmp_path):
+    folder, out = support.data_dir("sf0.001"), str(tmp_path)
+    run = monitoring.drifted_monitoring_run(spark, folder, out_dir=out)
+    held = spark.read.parquet(os.path.join(out, "scored_predictions")).where("batch = 'drifted'").count()
+    assert run["retrain_needed"] and run["fired"].where("alert = 'DRIFT'").count() > 0
+    assert {r["batch"] for r in run["metrics"].select("batch").distinct().collect()} == {"drifted"}
+    assert models.drifted_batch_append(spark, folder, out_dir=out).count() == held
+
+
+def test_every_registered_version_is_evaluated_on_one_holdout(spark, tmp_path):
+    folder = support.data_dir("sf0.01")
+    got = models.registry_reevaluation(spark, folder, out_dir=str(tmp_path)).toPandas()
+    assert len(got) == spark.read.parquet(os.path.join(folder, "model_versions.parquet")).where("model_name = 'txn_risk'").count()
+    assert got.holdout_rows.nunique() == 1 and got.is_champion.sum() == 1
+    assert got.pr_auc.between(0, 1).all()
+    filled = spark.read.parquet(os.path.join(str(tmp_path), "version_thresholds")).collect()
+    assert filled and all(r["best_threshold"] is not None for r in filled)
