@@ -75,10 +75,10 @@ def commonness(profile: DataFrame) -> np.ndarray:
 
 
 def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Entries (shingle, set_id, n) of the inverted lists that have to be merged: each set's rarest shingles.
+    """Entries (shingle, set_id, n, at) of the inverted lists that have to be merged: each set's rarest shingles.
 
     A set of n shares at least T = ceil(n * percent / 100) shingles with whatever it links to, so its n - T + 1
-    rarest hold one of them.
+    rarest hold one of them.  ``at`` counts the set's rarer shingles.
     """
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -97,9 +97,10 @@ def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
             if found:
                 each = list(map(len, found))
                 yield pa.record_batch({"shingle": pa.array(np.concatenate(found).astype(np.int64)), "set_id": pa.array(np.repeat(names, each)),
-                                       "n": pa.array(np.repeat(np.array(sizes, np.int32), each))})
+                                       "n": pa.array(np.repeat(np.array(sizes, np.int32), each)),
+                                       "at": pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in each]))})
 
-    return docs.select("text").mapInArrow(entries, "shingle long, set_id long, n int")
+    return docs.select("text").mapInArrow(entries, "shingle long, set_id long, n int, at int")
 
 
 def _outline(own: np.ndarray) -> bytes:
@@ -163,12 +164,15 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
     links = stored(_linked(stored(spokes.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs"), sets, percent), "hub-links")
     joined = components(links)
 
-    # Lists whose texts aren't in one component yet: compare across the components.
+    # Lists whose texts aren't in one component yet: compare across the components.  Two linked sets share so many
+    # shingles that the rarest shared one has few rarer ones in either set; later lists needn't be tried for them.
     placed = lists.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     rest = stored(placed.join(mixed.select("shingle"), "shingle"), "mixed-lists")
-    other = rest.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    pairs = rest.join(other, "shingle").filter((F.col("component") < F.col("component_b")) & size_fits)
+    other = rest.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("component").alias("component_b"))
+    needed = F.lit(percent).cast("long") * (F.col("n") + F.col("n_b"))
+    early = (needed <= (100 + percent) * (F.col("n") - F.col("at")).cast("long")) & (needed <= (100 + percent) * (F.col("n_b") - F.col("at_b")).cast("long"))
+    pairs = rest.join(other, "shingle").filter((F.col("component") < F.col("component_b")) & size_fits & early)
     more = _linked(stored(pairs.select(F.col("set_id").alias("a"), "b").distinct(), "other-pairs"), sets, percent)
     return components(links.unionByName(more))
 
