@@ -7,7 +7,7 @@ candidate is looked for in them by binary search, until T is reached or out of r
 
 Equal sets are joined into one class first, so exact copies cost nothing.  In a short list with many similar
 texts, each is compared with one hub of the list; only texts that are still in different components afterwards
-are compared with each other.
+are compared with each other, and of these only pairs whose sets can't differ in too many shingles by their bitmaps.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ PERCENT = 80
 SKETCH = 1 << 20  # counters for how common shingles are; only their order of rarity depends on it
 _PART = 1 << 12
 OUTLINE = 256
+ODD_WORDS = 8  # 64 classes of hashes each
 
 PROFILE = "doc_id long, n_shingles long, set_id long, part int, counts binary"
 
@@ -108,6 +109,12 @@ def _outline(own: np.ndarray) -> bytes:
     return np.bincount((own >> np.uint64(40)).astype(np.int64) % OUTLINE, minlength=OUTLINE).clip(max=65535).astype("<u2").tobytes()
 
 
+def _odd(own: np.ndarray) -> np.ndarray:
+    """One bit for each of 64 * ODD_WORDS classes of hashes: whether an odd number of the set's shingles falls in it."""
+    counts = np.bincount((own >> np.uint64(40)).astype(np.int64) % (64 * ODD_WORDS), minlength=64 * ODD_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _passing(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
     """Those pairs (a, b) of sets whose values in ``column`` pass a test."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,14 +156,18 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
     shared = entries.groupBy("shingle").count().filter("count > 1")
     lists = stored(entries.join(keys(shared.select("shingle")), "shingle", "left_semi").distinct(), "shared-lists")
 
+    odd = [f"odd_{i}" for i in range(ODD_WORDS)]
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             own = list(_sets(batch, width))
+            bits = np.array([_odd(x) for x in own]).reshape(len(own), ODD_WORDS)
             yield pa.record_batch({"set_id": pa.array([_set_id(x) for x in own], pa.int64()), "hashes": pa.array([x.tobytes() for x in own], pa.binary()),
-                                   "outline": pa.array([_outline(x) for x in own], pa.binary())})
+                                   "outline": pa.array([_outline(x) for x in own], pa.binary())} | {x: pa.array(bits[:, i]) for i, x in enumerate(odd)})
 
     holders = profile.join(lists.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(docs.select("doc_id", "text").join(keys(holders.select("doc_id")), "doc_id", "left_semi").mapInArrow(hashed, "set_id long, hashes binary, outline binary"), "sets")
+    sets = stored(docs.select("doc_id", "text").join(keys(holders.select("doc_id")), "doc_id", "left_semi").mapInArrow(
+        hashed, ", ".join(["set_id long, hashes binary, outline binary", *(f"{x} long" for x in odd)])), "sets")
 
     size_fits = (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
     hubs = lists.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_id").alias("order"), F.col("set_id").alias("hub"), F.col("n").alias("n_b"))).alias("h"))
@@ -166,13 +177,17 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
 
     # Lists whose texts aren't in one component yet: compare across the components.  Two linked sets share so many
     # shingles that the rarest shared one has few rarer ones in either set; later lists needn't be tried for them.
+    # Each differing bit of their bitmaps stands for a shingle that only one of them has, and those are few too.
     placed = lists.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    rest = stored(placed.join(mixed.select("shingle"), "shingle"), "mixed-lists")
-    other = rest.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("component").alias("component_b"))
+    rest = stored(placed.join(mixed.select("shingle"), "shingle"), "mixed-lists").join(sets.select("set_id", *odd).dropDuplicates(["set_id"]), "set_id")
+    other = rest.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("component").alias("component_b"),
+                        *(F.col(x).alias(f"{x}_b") for x in odd))
     needed = F.lit(percent).cast("long") * (F.col("n") + F.col("n_b"))
     early = (needed <= (100 + percent) * (F.col("n") - F.col("at")).cast("long")) & (needed <= (100 + percent) * (F.col("n_b") - F.col("at_b")).cast("long"))
-    pairs = rest.join(other, "shingle").filter((F.col("component") < F.col("component_b")) & size_fits & early)
+    differing = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"{x}_b"))) for x in odd)
+    similar = (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("n_b"))
+    pairs = rest.join(other, "shingle").filter((F.col("component") < F.col("component_b")) & size_fits & early & similar)
     more = _linked(stored(pairs.select(F.col("set_id").alias("a"), "b").distinct(), "other-pairs"), sets, percent)
     return components(links.unionByName(more))
 
