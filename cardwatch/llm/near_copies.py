@@ -82,19 +82,22 @@ def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
     rarest hold one of them.  ``at`` counts the set's rarer shingles.
     """
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # of exact copies in a partition, one is enough
         for batch in slices(batches, "text"):
             found, names, sizes = [], [], []
             for own in _sets(batch, width):
-                n = len(own)
+                n, name = len(own), _set_id(own)
+                if not n or name in seen:
+                    continue
+                seen.add(name)
                 rank = common[own % np.uint64(SKETCH)]
                 if rank.any():
                     rare = own[np.argsort(rank, kind="stable")[:n + (-percent * n // 100) + 1]]
                 else:
                     rare = own[:n + (-percent * n // 100) + 1]
-                if n:
-                    found.append(rare)
-                    names.append(_set_id(own))
-                    sizes.append(n)
+                found.append(rare)
+                names.append(name)
+                sizes.append(n)
             if found:
                 each = list(map(len, found))
                 yield pa.record_batch({"shingle": pa.array(np.concatenate(found).astype(np.int64)), "set_id": pa.array(np.repeat(names, each)),
@@ -143,7 +146,7 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
     """Components (node, component) of the links between different shingle sets."""
     entries = stored(short_lists(docs, width, percent, commonness(profile)), "short-lists")
     shared = entries.groupBy("shingle").count().filter("count > 1")
-    lists = stored(entries.join(keys(shared.select("shingle")), "shingle", "left_semi").distinct(), "shared-lists")
+    lists = stored(entries.join(shared, "shingle", "left_semi").distinct(), "shared-lists")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
