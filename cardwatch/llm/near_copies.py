@@ -12,12 +12,12 @@ are compared with each other, and of these only pairs whose sets can't differ in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import components
@@ -28,8 +28,9 @@ WIDTH = 5
 PERCENT = 80
 SKETCH = 1 << 20  # counters for how common shingles are; only their order of rarity depends on it
 _PART = 1 << 12
+OUTLINE = 256
 HUBS = 8  # at most so many different ones for a text
-ODD = [f"odd_{i}" for i in range(8)]  # bitmap of a set, 64 classes of hashes to a column
+ODD_WORDS = 8  # 64 classes of hashes each
 
 PROFILE = "doc_id long, n_shingles long, set_id long, part int, counts binary"
 
@@ -82,22 +83,19 @@ def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
     rarest hold one of them.  ``at`` counts the set's rarer shingles.
     """
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()  # of exact copies in a partition, one is enough
         for batch in slices(batches, "text"):
             found, names, sizes = [], [], []
             for own in _sets(batch, width):
-                n, name = len(own), _set_id(own)
-                if not n or name in seen:
-                    continue
-                seen.add(name)
+                n = len(own)
                 rank = common[own % np.uint64(SKETCH)]
                 if rank.any():
                     rare = own[np.argsort(rank, kind="stable")[:n + (-percent * n // 100) + 1]]
                 else:
                     rare = own[:n + (-percent * n // 100) + 1]
-                found.append(rare)
-                names.append(name)
-                sizes.append(n)
+                if n:
+                    found.append(rare)
+                    names.append(_set_id(own))
+                    sizes.append(n)
             if found:
                 each = list(map(len, found))
                 yield pa.record_batch({"shingle": pa.array(np.concatenate(found).astype(np.int64)), "set_id": pa.array(np.repeat(names, each)),
@@ -107,79 +105,93 @@ def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -
     return docs.select("text").mapInArrow(entries, "shingle long, set_id long, n int, at int")
 
 
+def _outline(own: np.ndarray) -> bytes:
+    """How many of a set's shingles fall in each of OUTLINE classes of hashes."""
+    return np.bincount((own >> np.uint64(40)).astype(np.int64) % OUTLINE, minlength=OUTLINE).clip(max=65535).astype("<u2").tobytes()
+
+
 def _odd(own: np.ndarray) -> np.ndarray:
-    """One bit for each of 64 * len(ODD) classes of hashes: whether an odd number of the set's shingles falls in it."""
-    counts = np.bincount((own >> np.uint64(40)).astype(np.int64) % (64 * len(ODD)), minlength=64 * len(ODD))
+    """One bit for each of 64 * ODD_WORDS classes of hashes: whether an odd number of the set's shingles falls in it."""
+    counts = np.bincount((own >> np.uint64(40)).astype(np.int64) % (64 * ODD_WORDS), minlength=64 * ODD_WORDS)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
-def _few_differ(percent: int) -> Column:
-    """Whether the bitmaps of two sets of n and n_b shingles let them be linked.
+def _passing(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """Those pairs (a, b) of sets whose values in ``column`` pass a test."""
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = zip(batch.column("value_a"), batch.column("value_b"))
+            keep = [test(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)) for x, y in values]
+            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep, pa.bool_()))
 
-    Each differing bit stands for a shingle that only one of them has.
-    """
-    differing = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"{x}_b"))) for x in ODD)
-    return (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("n_b"))
+    needed = keys(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
+    sets = sets.select("set_id", column).join(needed, "set_id", "left_semi")
+    whole = pairs.join(sets.select(F.col("set_id").alias("a"), F.col(column).alias("value_a")), "a").join(
+        sets.select(F.col("set_id").alias("b"), F.col(column).alias("value_b")), "b")
+    return whole.select("a", "b", "value_a", "value_b").mapInArrow(probe, "a long, b long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) of sets that share enough shingles: the smaller set is looked up in the larger."""
-    def share(x: np.ndarray, y: np.ndarray) -> bool:
-        a, b = sorted((x, y), key=len)
-        shared = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-        return 100 * shared >= percent * (len(a) + len(b) - shared)
+    """Those pairs (a, b) of sets that share enough shingles.
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = zip(batch.column("hashes_a"), batch.column("hashes_b"))
-            keep = [share(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in values]
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(keep, pa.bool_()))
+    The outlines of two sets bound what they can share, which settles most pairs.  For the others the smaller set
+    is looked up in the larger.
+    """
+    def enough(shared: int, size_a: int, size_b: int) -> bool:
+        return 100 * shared >= percent * (size_a + size_b - shared)
 
-    needed = keys(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
-    sets = sets.select("set_id", "hashes").join(needed, "set_id", "left_semi")
-    whole = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("hashes_a")), "a").join(
-        sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("hashes_b")), "b")
-    return whole.select("a", "b", "hashes_a", "hashes_b").mapInArrow(probe, "a long, b long")
+    def may_share(x: np.ndarray, y: np.ndarray) -> bool:
+        a, b = x.view("<u2").astype(int), y.view("<u2").astype(int)
+        return max(a.max(), b.max()) == 65535 or enough(int(np.minimum(a, b).sum()), int(a.sum()), int(b.sum()))
+
+    def share(x: np.ndarray, y: np.ndarray) -> bool:
+        a, b = sorted((x.view(np.uint64), y.view(np.uint64)), key=len)
+        return enough(int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()), len(a), len(b))
+
+    return _passing(stored(_passing(pairs, sets, "outline", may_share), "likely-pairs"), sets, "hashes", share)
 
 
 def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) -> DataFrame:
     """Components (node, component) of the links between different shingle sets."""
     entries = stored(short_lists(docs, width, percent, commonness(profile)), "short-lists")
     shared = entries.groupBy("shingle").count().filter("count > 1")
-    lists = stored(entries.join(shared, "shingle", "left_semi").distinct(), "shared-lists")
+    lists = stored(entries.join(keys(shared.select("shingle")), "shingle", "left_semi").distinct(), "shared-lists")
+
+    odd = [f"odd_{i}" for i in range(ODD_WORDS)]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             own = list(_sets(batch, width))
-            bits = np.array([_odd(x) for x in own]).reshape(len(own), len(ODD))
-            yield pa.record_batch({"set_id": pa.array([_set_id(x) for x in own], pa.int64()), "hashes": pa.array([x.tobytes() for x in own], pa.binary())}
-                                  | {x: pa.array(bits[:, i]) for i, x in enumerate(ODD)})
+            bits = np.array([_odd(x) for x in own]).reshape(len(own), ODD_WORDS)
+            yield pa.record_batch({"set_id": pa.array([_set_id(x) for x in own], pa.int64()), "hashes": pa.array([x.tobytes() for x in own], pa.binary()),
+                                   "outline": pa.array([_outline(x) for x in own], pa.binary())} | {x: pa.array(bits[:, i]) for i, x in enumerate(odd)})
 
     holders = profile.join(lists.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = stored(docs.select("doc_id", "text").join(keys(holders.select("doc_id")), "doc_id", "left_semi").mapInArrow(
-        hashed, ", ".join(["set_id long, hashes binary", *(f"{x} long" for x in ODD)])), "sets")
+        hashed, ", ".join(["set_id long, hashes binary, outline binary", *(f"{x} long" for x in odd)])), "sets")
 
     size_fits = (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-    bitmaps = sets.select("set_id", *ODD).dropDuplicates(["set_id"])
-    # The lists of a large group have up to HUBS different hubs, so that a text which is unlike one may be linked to another.
+    # Two linked sets share so many shingles that the rarest shared one has few rarer ones in either set; later lists
+    # needn't be tried for them.
+    needed = F.lit(percent).cast("long") * (F.col("n") + F.col("n_b"))
+    early = (needed <= (100 + percent) * (F.col("n") - F.col("at")).cast("long")) & (needed <= (100 + percent) * (F.col("n_b") - F.col("at_b")).cast("long"))
+    # The lists of a large group have several hubs, so that a text which is unlike one may be linked to another.
     order = F.xxhash64("set_id", F.col("shingle") % HUBS)
-    hubs = lists.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))).alias("hub"))
-    spokes = lists.join(hubs.select("shingle", "hub.b", "hub.n_b"), "shingle").filter(size_fits & (F.col("set_id") != F.col("b")))
-    tried = stored(spokes.select("set_id", "n", "b", "n_b").distinct(), "hub-pairs").join(bitmaps, "set_id").join(
-        bitmaps.select(F.col("set_id").alias("b"), *(F.col(x).alias(f"{x}_b") for x in ODD)), "b").filter(_few_differ(percent))
-    links = stored(_linked(stored(tried.select(F.col("set_id").alias("a"), "b"), "likely-hub-pairs"), sets, percent), "hub-links")
+    hubs = lists.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), F.col("set_id").alias("hub"), F.col("n").alias("n_b"), F.col("at").alias("at_b"))).alias("h"))
+    spokes = lists.join(hubs.select("shingle", "h.hub", "h.n_b", "h.at_b"), "shingle").filter(size_fits & early & (F.col("set_id") != F.col("hub")))
+    links = stored(_linked(stored(spokes.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs"), sets, percent), "hub-links")
     joined = components(links)
 
-    # Lists whose texts aren't in one component yet: compare across the components.  Two linked sets share so many
-    # shingles that the rarest shared one has few rarer ones in either set; later lists needn't be tried for them.
+    # Lists whose texts aren't in one component yet: compare across the components.
+    # Each differing bit of their bitmaps stands for a shingle that only one of them has, and those are few too.
     placed = lists.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    rest = stored(placed.join(mixed.select("shingle"), "shingle"), "mixed-lists").join(bitmaps, "set_id")
+    rest = stored(placed.join(mixed.select("shingle"), "shingle"), "mixed-lists").join(sets.select("set_id", *odd).dropDuplicates(["set_id"]), "set_id")
     other = rest.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("at").alias("at_b"), F.col("component").alias("component_b"),
-                        *(F.col(x).alias(f"{x}_b") for x in ODD))
-    needed = F.lit(percent).cast("long") * (F.col("n") + F.col("n_b"))
-    early = (needed <= (100 + percent) * (F.col("n") - F.col("at")).cast("long")) & (needed <= (100 + percent) * (F.col("n_b") - F.col("at_b")).cast("long"))
-    pairs = rest.join(other, "shingle").filter((F.col("component") < F.col("component_b")) & size_fits & early & _few_differ(percent))
+                        *(F.col(x).alias(f"{x}_b") for x in odd))
+    differing = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"{x}_b"))) for x in odd)
+    similar = (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("n_b"))
+    pairs = rest.join(other, "shingle").filter((F.col("component") < F.col("component_b")) & size_fits & early & similar)
     more = _linked(stored(pairs.select(F.col("set_id").alias("a"), "b").distinct(), "other-pairs"), sets, percent)
     return components(links.unionByName(more))
 
