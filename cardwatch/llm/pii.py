@@ -30,7 +30,7 @@ _NAME = "A-Za-z0-9._%+-"
 KINDS = [
     Kind("email", rf"(?:(?<![{_NAME}])|\G)[{_NAME}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", "mail|contact|write to", 0.8),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9][.][0-9]", "ip|address|host|server|login", 0.5),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]{2}", "card|visa|credit|payment|karte|tarjeta|carte", 0.6),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9][ -]?[0-9]", "card|visa|credit|payment|karte|tarjeta|carte", 0.6),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "[+][0-9]", "phone|call|tel|mobile|fax", 0.6),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", "iban|account|bank|konto|cuenta|compte", 0.7),
 ]

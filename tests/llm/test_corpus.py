@@ -90,12 +90,12 @@ def test_missing_segment_is_an_error(spark):
 def test_personal_data_places(spark):
     # Made-up addresses and numbers.
     texts = ["\U0001F600 a.b@c.example 999.1.1.1 10.0.0.255", "card 4111 1111 1111 1111, 4111 1111 1111 1112", "call +1 (858) 555-2896",
-             "iban DE89 3704 0044 0532 0130 00", "x" * 50000 + "@" + "a." * 20000 + "b", None, ""]
+             "iban DE89 3704 0044 0532 0130 00", "x" * 50000 + "@" + "a." * 20000 + "b", None, "", "pay with 4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1 today"]
     got = [[(s.kind, s.start, s.end) for s in r.spans] for r in pii.find_personal_data(docs(spark, texts)).orderBy("doc_id").collect()]
     assert got[:4] == [[("email", 2, 15), ("ip", 26, 36)], [("card", 5, 24)], [("phone", 5, 22)], [("iban", 5, 32)]]
-    assert got[4:] == [[("email", 0, 90002)], [], []]
+    assert got[4:] == [[("email", 0, 90002)], [], [], [("card", 9, 40)]]
     masked = [r.text for r in pii.mask_personal_data(docs(spark, texts)).orderBy("doc_id").collect()]
-    assert masked[2] == "call <PHONE>" and masked[5:] == [None, ""]
+    assert masked[2] == "call <PHONE>" and masked[5:] == [None, "", "pay with <CARD> today"]
 
 
 def test_layouts_become_turns_and_marks_survive(spark):
