@@ -10,25 +10,36 @@ from cardwatch.llm.corpus import stored, table
 from cardwatch.llm.token_files import tokenizer_file
 
 MIN_LANGUAGE_SCORE = 0.5
+ROW = "row_key"  # tells rows apart from the first stage on: a doc_id may be missing or repeat
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key for each row, unless an earlier stage gave them one."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a known language and correct their lang; those without letters or a likely language go."""
+    """Keep documents in a known language, correct their lang and give each row a key; those without letters or a likely language go."""
     model = language.learned_from(docs, F.lit(True), language.default_pieces())
     found = language.identify(docs, model).filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    extra = near_copies.near_copies(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: the first with the smallest id, or the first if none has an id."""
+    docs = keyed(docs)
+    groups = near_copies.near_copies(docs.withColumn("doc_id", F.col(ROW))).select(F.col("doc_id").alias(ROW), "component_id")
+    members = stored(groups.join(docs.select(ROW, "doc_id"), ROW), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first"))
+    extra = members.join(first.select(f"first.{ROW}"), ROW, "left_anti").select(ROW)
+    return docs.join(extra, ROW, "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark passage."""
-    leaks = benchmark_leaks.find_leaks(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    docs = keyed(docs)
+    leaks = benchmark_leaks.find_leaks(docs.withColumn("doc_id", F.col(ROW)), table(spark, data_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

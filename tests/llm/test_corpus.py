@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardwatch.llm import benchmark_leaks, chat, language, near_copies, neighbours, packing, pii, quality, simple8b, token_files, warc
 from cardwatch.llm.text import utf8
 from cardwatch.llm.tokens import encoder
@@ -161,3 +162,15 @@ def test_languages_and_quality_of_held_out_documents(spark):
     assert quality.document_quality(spark, data).filter("held_out").join(labels, "doc_id").select(F.avg((F.col("quality") == F.col("predicted")).cast("double"))).first()[0] > 0.95
     none = language.identify(docs(spark, [None, "", "12 - 3"]), language.fit(language.pd.DataFrame({"lang": [], "word": [], "n": []}), [b"a"]))
     assert {r.lang_pred for r in none.collect()} == {"und"}
+
+
+def test_pipeline_chooses_rows_whose_ids_repeat_or_are_missing(spark, tmp_path):
+    a, b, c, d, e, f, item = (prose(seed, 60) for seed in range(30, 37))
+    leak = f"{prose(37, 30)} {item} {prose(38, 30)}"
+    rows = [(None, a), (2, a), (1, a), (1, a), (3, a), (3, b), (None, leak), (4, leak + " more"), (4, c), (None, d), (None, e), (None, e), (5, f), (5, None)]
+    spark.createDataFrame([(i, t, "en", None, None) for i, t in rows], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    tokenizer = Tokenizer.from_str(token_files.tokenizer_file("word_bpe_49k.json"))
+    want = [(i, zlib.crc32(np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes())) for i, t in [(1, a), (3, b), (4, c), (None, d), (None, e), (5, f)]]
+    got = [(r.doc_id, r.ids_crc32) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
