@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,15 @@ def workspace(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Folder for the tables and models a job writes.
 
     ``out_dir`` wins; otherwise a folder under the session's warehouse named
-    after the input folder, so outputs of different inputs never mix.  The
+    after the input folder and a hash of its full path, so outputs of
+    different inputs never mix.  The
     session's checkpoint folder is used as configured, and set beside the
     workspace only when the session has none.
     """
     if out_dir is None:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        tag = os.path.basename(os.path.normpath(data_dir)) or "data"
+        full = os.path.normpath(data_dir) if "://" in data_dir else os.path.abspath(data_dir)
+        tag = f"{os.path.basename(full) or 'data'}-{hashlib.sha256(full.encode()).hexdigest()[:12]}"
         out_dir = os.path.join(warehouse.replace("file:", ""), "cardwatch", tag)
     ensure_checkpoint_dir(spark, os.path.join(out_dir, "_checkpoints"))
     return out_dir
