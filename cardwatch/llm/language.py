@@ -24,7 +24,7 @@ UNKNOWN = "und"
 LONGEST_WORD = 40  # longer runs of letters are cut here
 LONGEST_PIECE = 12
 SCALE = 1024.0  # probabilities are scaled by this for each byte, so that long words don't vanish
-SAMPLE_TEXTS = 400  # labelled texts of each language that the models are fitted on, about
+SAMPLE_TEXTS = 400  # different labelled texts of each language that the models are fitted on, about
 ROUNDS = 3
 CHUNK = 16_384
 
@@ -195,10 +195,13 @@ def fit(words: pd.DataFrame, pieces: list[bytes], rounds: int = ROUNDS) -> Langu
 
 
 def learned_from(docs: DataFrame, learn: Column, pieces: list[bytes], sample_texts: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Fit a model on about ``sample_texts`` texts of each language among the rows that meet ``learn`` and have a lang."""
+    """Fit a model on about ``sample_texts`` texts of each language among the rows that meet ``learn`` and have a lang.
+
+    Copies of a text count once.
+    """
     labelled = docs.filter(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = F.lit(0.0)
-    for lang, n in labelled.groupBy("lang").count().collect():
+    for lang, n in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect():
         share = F.when(F.col("lang") == lang, F.lit(sample_texts / n)).otherwise(share)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +214,7 @@ def learned_from(docs: DataFrame, learn: Column, pieces: list[bytes], sample_tex
                 words = pd.Series([raw[a:a + n] for a, n in zip(start, size)], dtype=object).value_counts()
                 yield pa.record_batch({"lang": pa.array([lang] * len(words), pa.string()), "word": pa.array(list(words.index), pa.binary()), "n": pa.array(words.to_numpy(np.int64))})
 
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text")
+    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text").distinct()
     return fit(sample.mapInArrow(counted, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas(), pieces)
 
 

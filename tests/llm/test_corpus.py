@@ -174,3 +174,12 @@ def test_pipeline_chooses_rows_whose_ids_repeat_or_are_missing(spark, tmp_path):
     want = [(i, zlib.crc32(np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes())) for i, t in [(1, a), (3, b), (4, c), (None, d), (None, e), (5, f)]]
     got = [(r.doc_id, r.ids_crc32) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_copies_neither_hide_a_language_nor_count_twice(spark):
+    pieces = [bytes([b]) for b in range(256)] + [b"ta", b"re"]
+    own = [(lang, prose(seed, 30)) for lang, first in (("aa", 50), ("bb", 60)) for seed in range(first, first + 5)]
+    once, often = [language.learned_from(spark.createDataFrame(rows, "lang string, text string"), F.lit(True), pieces, 5)
+                   for rows in (own, own + own[:5] * 200 + own[5:6] * 500)]
+    assert often.languages == once.languages == ["aa", "bb"]
+    assert np.allclose(often.scaled, once.scaled)
