@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import components
@@ -32,7 +32,7 @@ OUTLINE = 256
 HUBS = 8  # at most so many different ones for a text
 ODD_WORDS = 8  # 64 classes of hashes each
 
-PROFILE = "doc_id long, n_shingles long, set_id long, part int, counts binary"
+PROFILE = "doc_id long, text_id long, n_shingles long, set_id long, part int, counts binary"
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -46,6 +46,11 @@ def _set_id(own: np.ndarray) -> int:
     return int(mix(own).sum(dtype=np.uint64).astype(np.int64)) if len(own) else 0
 
 
+def _text_id() -> Column:
+    """A hash by which the texts of rows without a doc_id are found again."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_id")
+
+
 def profiles(docs: DataFrame, width: int) -> DataFrame:
     """Size and identity of every text's shingle set, and rows with each task's counters of how common shingles are."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,13 +61,13 @@ def profiles(docs: DataFrame, width: int) -> DataFrame:
                 size[i], name[i] = len(own), _set_id(own)
                 common[own % np.uint64(SKETCH)] += np.uint32(1)
             none = pa.nulls(len(batch))
-            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "n_shingles": pa.array(size), "set_id": pa.array(name),
+            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "text_id": batch.column("text_id"), "n_shingles": pa.array(size), "set_id": pa.array(name),
                                    "part": none.cast(pa.int32()), "counts": none.cast(pa.binary())})
         rows = [x.tobytes() for x in np.minimum(common, 65535).astype(np.uint16).reshape(-1, _PART)]
         none = pa.nulls(len(rows), pa.int64())
-        yield pa.record_batch({"doc_id": none, "n_shingles": none, "set_id": none, "part": pa.array(range(len(rows)), pa.int32()), "counts": pa.array(rows)})
+        yield pa.record_batch({"doc_id": none, "text_id": none, "n_shingles": none, "set_id": none, "part": pa.array(range(len(rows)), pa.int32()), "counts": pa.array(rows)})
 
-    return docs.select("doc_id", "text").mapInArrow(profile, PROFILE)
+    return docs.select("doc_id", "text", _text_id()).mapInArrow(profile, PROFILE)
 
 
 def commonness(profile: DataFrame) -> np.ndarray:
@@ -166,8 +171,10 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
             yield pa.record_batch({"set_id": pa.array([_set_id(x) for x in own], pa.int64()), "hashes": pa.array([x.tobytes() for x in own], pa.binary()),
                                    "outline": pa.array([_outline(x) for x in own], pa.binary())} | {x: pa.array(bits[:, i]) for i, x in enumerate(odd)})
 
-    holders = profile.join(lists.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(docs.select("doc_id", "text").join(keys(holders.select("doc_id")), "doc_id", "left_semi").mapInArrow(
+    holders = profile.join(lists.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("text_id").alias("text_id"))
+    named = docs.select("doc_id", "text").join(keys(holders.select("doc_id")), "doc_id", "left_semi").select("text")
+    nameless = docs.filter("doc_id is null").select("text", _text_id()).join(keys(holders.filter("doc_id is null").select("text_id")), "text_id", "left_semi").select("text").distinct()
+    sets = stored(named.unionByName(nameless).mapInArrow(
         hashed, ", ".join(["set_id long, hashes binary, outline binary", *(f"{x} long" for x in odd)])), "sets")
 
     size_fits = (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
@@ -203,7 +210,7 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     words have no shingles and link with nothing.  Rows without a doc_id take part, but name no component.
     """
     profile = stored(profiles(docs, width), "profiles")
-    texts = profile.filter("part is null").select("doc_id", "n_shingles", "set_id")
+    texts = profile.filter("part is null").select("doc_id", "text_id", "n_shingles", "set_id")
     joined = set_links(docs, texts.unionByName(profile.filter("part is not null"), allowMissingColumns=True), width, percent)
     classes = texts.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     named = classes.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -131,6 +131,13 @@ def test_near_copies_match_brute_force(spark):
     assert [tuple(x) for x in got] == [(i, len(s), group[i]) for i, s in enumerate(sets)]
 
 
+def test_rows_without_an_id_link_others(spark):
+    words = [f"w{i}" for i in range(70)]
+    first, between, last = (" ".join(words[i:i + 60]) for i in (0, 5, 10))  # first and last aren't near copies of each other
+    rows = spark.createDataFrame([(0, first), (None, between), (None, between), (None, between.upper()), (2, last)], "doc_id long, text string")
+    assert sorted(map(tuple, near_copies.near_copies(rows).collect()), key=str) == [(0, 56, 0), (2, 56, 0), *[(None, 56, 0)] * 3]
+
+
 def test_leaks_within_the_edit_budget(spark):
     item = prose(5, 40)
     changed = item[:50] + "x" + item[51:90] + item[91:]
