@@ -3,7 +3,8 @@
 A window is repeated if its words also start in a document with a smaller id.  Rabin-Karp hashes make the windows
 of a text one running sum, and Spark finds the smallest document of each hash.  Most windows of a corpus occur
 once, and these needn't be moved: each window has an anchor, the least hash among its short runs of words.  Equal
-windows have equal anchors, so a window whose anchor occurs in one document only can't be repeated.
+windows have equal anchors, so a window whose anchor occurs in one document only can't be repeated.  A bitmap of
+fixed size tells which anchors may occur in several; where it errs, a window is counted that needn't be.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.corpus import stored, table
+from cardwatch.llm.corpus import table
 from cardwatch.llm.text import mix, slices, utf8, words
 
 WIDTH = 50
 ANCHOR_WORDS = 10
+FILTER_BITS = 27  # the bitmap has 2^27 bits, 16 MB for each worker; a corpus that fills it moves more windows
+_PAGE = 15  # bits of a place within one of the bitmap's parts
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-RUNS = "doc_id long, text_key long, at long, anchor long, known boolean, windows array<long>"
+WINDOWS = "doc_id long, text_key long, at long, window long, known boolean"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -73,52 +76,56 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def shared_anchors(docs: DataFrame, width: int) -> DataFrame:
-    """Anchors that occur in several documents."""
+def shared_anchors(docs: DataFrame, width: int) -> np.ndarray:
+    """A bitmap, by their last bits, of the anchors that occur in several documents."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             row, _, _, anchor = _windows(batch, width)
             new = _starts(row, anchor)
             yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(row[new])), "anchor": pa.array(anchor[new].view(np.int64))})
 
-    found = docs.mapInArrow(anchors, "doc_id long, anchor long")
-    return found.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most").select("anchor")
+    found = docs.mapInArrow(anchors, "doc_id long, anchor long").groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    slot = F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)
+    pages = found.filter("least < most").groupBy(F.shiftright(slot, _PAGE).alias("page")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND((1 << _PAGE) - 1)).alias("bits"))
+    bitmap = np.zeros((1 << FILTER_BITS - _PAGE, 1 << _PAGE - 3), np.uint8)
+    for page, bits in pages.toLocalIterator():
+        bitmap[page] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
 
 
-def window_runs(docs: DataFrame, width: int) -> DataFrame:
-    """The hashes of all windows, one row for neighbouring windows with the same anchor.
+def repeatable_windows(docs: DataFrame, width: int) -> DataFrame:
+    """The hash of each window whose anchor may occur in several documents.
 
     ``known`` windows also start in a document with a smaller id that the task has just read.  They need no further
-    search, so a passage that a large part of the corpus shares is looked up once for each such batch of documents.
+    search and get a random hash, so a passage that a large part of the corpus shares is looked up once for each
+    such batch of documents and loads no single task.
     """
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, width))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             row, at, window, anchor = _windows(batch, width)
+            slot = anchor & np.uint64((1 << FILTER_BITS) - 1)
+            maybe = np.flatnonzero(shared.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+            row, at, window = row[maybe], at[maybe], window[maybe]
             doc = batch.column("doc_id").to_numpy()[row]
             order = np.lexsort((doc, window))
             group = _starts(window[order])
             known = np.empty(len(row), bool)
             known[order] = doc[order] > np.repeat(doc[order][group], np.diff(group, append=len(row)))
-            new = _starts(row, anchor, known)
-            of_row = pa.array(row[new])
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id").take(of_row), "text_key": batch.column("text_key").take(of_row), "at": pa.array(at[new]),
-                "anchor": pa.array(anchor[new].view(np.int64)), "known": pa.array(known[new]),
-                "windows": pa.ListArray.from_arrays(pa.array(np.append(new, len(row)).astype(np.int32)), pa.array(window.view(np.int64)))})
+            window = np.where(known, mix(window ^ mix(doc.view(np.uint64) * np.uint64(_BASE) + at.view(np.uint64))), window)
+            yield pa.record_batch({"doc_id": pa.array(doc), "text_key": batch.column("text_key").take(pa.array(row)), "at": pa.array(at),
+                                   "window": pa.array(window.view(np.int64)), "known": pa.array(known)})
 
-    return docs.mapInArrow(runs, RUNS)
+    return docs.mapInArrow(search, WINDOWS)
 
 
 def repeated_intervals(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Maximal intervals of words to remove: doc_id, text_key, and the lists ``starts`` and ``ends`` (exclusive)."""
     docs = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    shared = stored(shared_anchors(docs, width), "shared-anchors")
-    windows = window_runs(docs, width).join(shared, "anchor", "left_semi").select(
-        "doc_id", "text_key", "at", "known", F.posexplode("windows").alias("step", "window"))
-    placed = windows.select("doc_id", "text_key", (F.col("at") + F.col("step")).alias("at"), "known",
-                            F.when(F.col("known"), F.xxhash64("doc_id", "at", "step")).otherwise(F.col("window")).alias("window"))
     first = F.min(F.when(~F.col("known"), F.col("doc_id"))).over(Window.partitionBy("window"))
-    repeated = placed.withColumn("first", first).filter(F.col("known") | (F.col("doc_id") > F.col("first")))
+    repeated = repeatable_windows(docs, width).withColumn("first", first).filter(F.col("known") | (F.col("doc_id") > F.col("first")))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +153,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    cut = stored(repeated_intervals(docs, width), "repeated-passages")
+    cut = repeated_intervals(docs, width)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
@@ -162,7 +169,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": n, "n_removed": pc.subtract(n, left),
                                    "starts": batch.column("starts"), "ends": batch.column("ends"), "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
-    whole = docs.withColumn("text_key", F.xxhash64("text")).join(cut, ["doc_id", "text_key"], "left")
+    whole = docs.withColumn("text_key", F.xxhash64("text")).join(cut.hint("merge"), ["doc_id", "text_key"], "left")
     return whole.select("doc_id", "text", "starts", "ends").mapInArrow(
         keep, "doc_id long, n_words long, n_removed long, starts array<long>, ends array<long>, kept string")
 
