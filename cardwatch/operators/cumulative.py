@@ -33,6 +33,25 @@ def _range_cuts(df: DataFrame, key: str, n_ranges: int) -> list[float]:
     return sorted(set(c for c in cuts if c is not None))
 
 
+def _range_of(key: str, cuts: list[float]) -> Column:
+    """How many cuts are at or below the key, by halving: a few comparisons however many cuts there are."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.col(key) < cuts[middle], search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(cuts))
+
+
+def with_ranges(df: DataFrame, key: str, n_ranges: int | None = None) -> DataFrame:
+    """``df``, stored, with ``_r``: the number of the range of ``key`` (numeric) that a row falls in."""
+    n_ranges = default_ranges(df) if n_ranges is None else n_ranges
+    if n_ranges > 1:
+        df = materialize(df)
+    return df.withColumn("_r", _range_of(key, _range_cuts(df, key, n_ranges)))
+
+
 def default_ranges(df: DataFrame) -> int:
     """Twice the shuffle partition count: enough ranges to keep every task small."""
     return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -52,7 +71,6 @@ def running_totals(df: DataFrame, by: list[str], order: list[str | Column],
     never decreases along the order, such as the week of a timestamp); then
     no sampling pass is needed.
     """
-    n_ranges = default_ranges(df) if n_ranges is None else n_ranges
     sign = -1.0 if descending else 1.0
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     work = df.withColumn("_k", order_cols[0].cast("double") * F.lit(sign))
@@ -60,16 +78,8 @@ def running_totals(df: DataFrame, by: list[str], order: list[str | Column],
         work = work.withColumn(f"_v_{name}", expr)
     if ranges is not None:
         work = work.withColumn("_r", ranges * F.lit(-1 if descending else 1))
-        cuts = None
     else:
-        if n_ranges > 1:
-            work = materialize(work)
-        cuts = _range_cuts(work, "_k", n_ranges)
-    if cuts:
-        work = work.withColumn(
-            "_r", F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= F.col("_k"))))
-    elif cuts is not None:
-        work = work.withColumn("_r", F.lit(0))
+        work = with_ranges(work, "_k", n_ranges)
 
     totals = work.groupBy(*by, "_r").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*by).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)

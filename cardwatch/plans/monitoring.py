@@ -58,11 +58,11 @@ def served_values(score_log: DataFrame, raw: DataFrame) -> DataFrame:
                          F.col("fraud_probability").alias("value")).where(F.col("value").isNotNull())
 
 
-def _monitored_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric monitored values of all batches, materialised once for the passes that read them."""
+def _monitored_numeric(spark: SparkSession, data_dir: str, batch: str | None = None) -> DataFrame:
+    """Numeric monitored values of one batch or all, materialised once for the passes that read them."""
     raw = load(spark, data_dir, "card_txns")
     values = numeric_values(feature_batches(raw)).unionByName(served_values(load(spark, data_dir, "score_log"), raw))
-    return materialize(values)
+    return materialize(values if batch is None else values.where(F.col("batch") == batch))
 
 
 def _numeric_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def _numeric_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_edges(spark: SparkSession, data_dir: str, baseline: str = BASELINE) -> DataFrame:
     """Exact decile edges of each monitored numeric column from the baseline batch."""
-    values = _monitored_numeric(spark, data_dir).where(F.col("batch") == baseline)
+    values = _monitored_numeric(spark, data_dir, baseline)
     return dr.decile_edges(values, ["feature"])
 
 
@@ -239,18 +239,17 @@ FROM g LEFT JOIN p USING (batch, feature)
 def approx_quantile_edges(spark: SparkSession, data_dir: str, baseline: str = BASELINE,
                           accuracy: int = 10_000) -> DataFrame:
     """Approximate baseline decile edges of each monitored numeric column (bounded memory)."""
-    values = _monitored_numeric(spark, data_dir).where(F.col("batch") == baseline)
+    values = _monitored_numeric(spark, data_dir, baseline)
     return dr.approx_decile_edges(values, ["feature"], accuracy=accuracy)
 
 
 def approx_psi_numeric(spark: SparkSession, data_dir: str, baseline: str = BASELINE,
                        accuracy: int = 10_000) -> DataFrame:
     """Numeric-input PSI per batch from approximate baseline deciles, with the edges used."""
-    raw = load(spark, data_dir, "card_txns")
     def edges_fn(values: DataFrame, keys: list[str]) -> DataFrame:
-        return dr.approx_decile_edges(values, keys, accuracy=accuracy)
+        return materialize(dr.approx_decile_edges(values, keys, accuracy=accuracy))
 
-    shares, arrays = _shares(numeric_values(feature_batches(raw)), baseline, edges_fn)
+    shares, arrays = _shares(_numeric_inputs(spark, data_dir), baseline, edges_fn)
     psi = dr.psi_between(shares, ["feature"], "batch", baseline)
     return psi.join(F.broadcast(arrays), "feature").select("batch", "feature", "edges", "psi")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import ks_pvalue
 from cardwatch.operators import drift as dr
+from cardwatch.operators.selection import order_statistics
 
 
 def values(spark, rows):
@@ -99,3 +100,25 @@ def test_ks_matches_brute_force(spark):
 def test_ks_pvalue_small_lambda(spark):
     r = spark.range(1).select(ks_pvalue(F.lit(0.01), F.lit(10), F.lit(10)).alias("p")).first()
     assert r["p"] == 1.0
+
+
+def test_order_statistics_of_odd_values(spark):
+    rng = random.Random(11)
+    groups = {"tails": [rng.choice([-1, 1]) * 10.0 ** rng.randint(-300, 300) for _ in range(200)], "same": [3.25] * 50, "one": [-0.5], None: [0.0] * 9 + [5e-324],
+              "infinite": [math.inf, -math.inf, 1.0, 1.7e308, -1.7e308, math.nan, 2.0]}
+    rows = [(g, v) for g, own in groups.items() for v in own] + [("same", None), ("nothing", None)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    got = order_statistics(df, ["g"], F.sequence(F.lit(0), F.col("_size") - 1)).collect()
+    want = {(g, i): v for g, own in groups.items() for i, v in enumerate(sorted(own, key=lambda x: (math.isnan(x), x)))}
+    assert len(got) == len(want)
+    assert all(repr(want[r["g"], r["_rank"]]) == repr(r["_value"]) for r in got)
+
+
+def test_ks_of_batches_in_separate_ranges(spark):
+    """Batches far apart fill different ranges, so most ranges hold values of one side only."""
+    rng = random.Random(12)
+    samples = {"base": [rng.randrange(50) for _ in range(400)], "near": [rng.randrange(25, 60) for _ in range(90)], "far": [1000.0 + i for i in range(70)], "low": [-5.0] * 3}
+    got = {r["batch"]: r["d"] for r in dr.ks_two_sample(values(spark, [(b, v) for b, own in samples.items() for v in own]), "base").collect()}
+    base = samples.pop("base")
+    want = {b: max(abs(np.mean(np.array(base) <= x) - np.mean(np.array(own) <= x)) for x in [*base, *own]) for b, own in samples.items()}
+    assert got == pytest.approx(want, abs=1e-12)
