@@ -72,21 +72,12 @@ def label_summary_by_week(raw: DataFrame) -> DataFrame:
 def preview(raw: DataFrame, n: int = 5, ts: str = "event_ts", key: str = "transaction_id") -> DataFrame:
     """The first ``n`` distinct transactions by (event time, id), all columns unchanged.
 
-    Each partition's first ``n`` distinct rows contain the global first ``n``;
-    ordering the raw rows and keeping ``8 n`` candidates (a top-k, no full sort
-    or shuffle) nearly always already holds ``n`` distinct ids.  If re-sent
-    copies crowd them out, the exact distinct-then-top-k plan runs instead.
+    Copies of a transaction share a rank, so every task keeps the rows of its
+    first ``n`` ranks and only those are brought together.
     """
-    timed = raw.where(F.col(ts).isNotNull())
     order = [F.col(ts).asc(), F.col(key).asc()]
-    margin = 8 * n
-    candidates = timed.orderBy(*order).limit(margin)
-    stats = candidates.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("ids")).first()
-    if stats["ids"] >= n or stats["rows"] < margin:
-        source = candidates
-    else:
-        source = timed
-    return source.dropDuplicates([key]).orderBy(*order).limit(n).select(*raw.columns)
+    first = raw.where(F.col(ts).isNotNull()).withColumn("_rank", F.dense_rank().over(Window.orderBy(*order))).where(F.col("_rank") <= n)
+    return first.dropDuplicates([key]).orderBy(*order).limit(n).select(*raw.columns)
 
 
 def baseline_batch(batches: DataFrame, baseline: str | None = None) -> DataFrame:

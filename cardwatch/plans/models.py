@@ -24,7 +24,6 @@ from cardwatch.operators import split as sp
 from cardwatch.operators import transactions as tx
 from cardwatch.operators.asof import asof_join
 from cardwatch.operators.models import GBT_PARAMS, score, train_classifier
-from cardwatch.operators.registry import champion_versions
 from cardwatch.operators.tree_scores import score_with_trees, version_trees
 from cardwatch.plans.common import load, workspace
 from cardwatch.plans.features import label_rows
@@ -45,14 +44,19 @@ def store_for(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return ModelStore(spark, os.path.join(workspace(spark, data_dir, out_dir), "registry"))
 
 
-def training_rows(raw: DataFrame, fraction: float = 0.8) -> DataFrame:
-    """Point-in-time training rows with ``transaction_id`` kept for ordering and a train/holdout split."""
+def labelled_inputs(raw: DataFrame) -> DataFrame:
+    """Point-in-time model inputs and label of each labelled transaction, with its id and time."""
     features = fe.feature_table(raw)
     inputs = fe.MODEL_INPUTS
     matched = asof_join(label_rows(raw),
                         features.select("transaction_id", F.col("event_ts").alias("feature_ts"), *inputs),
                         ["transaction_id"], "event_ts", "feature_ts", inputs)
-    return sp.time_split(matched.select("transaction_id", "event_ts", *inputs, "is_fraud"), fraction)
+    return matched.select("transaction_id", "event_ts", *inputs, "is_fraud")
+
+
+def training_rows(raw: DataFrame, fraction: float = 0.8) -> DataFrame:
+    """Labelled model inputs, stored, with a train/holdout split by time."""
+    return sp.time_split(labelled_inputs(raw), fraction)
 
 
 def holdout_metrics(scored: DataFrame) -> dict:
@@ -84,7 +88,7 @@ def model_train_register(spark: SparkSession, data_dir: str, model_name: str = M
     The champion alias is set only when the model had none before.
     """
     store = store_for(spark, data_dir, out_dir)
-    rows = cut_lineage(training_rows(load(spark, data_dir, "card_txns")))
+    rows = training_rows(load(spark, data_dir, "card_txns"))
     train, holdout = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "holdout")
     p = {**GBT_PARAMS, **(params or {})}
     model = train_classifier(train, params=p)
@@ -107,41 +111,48 @@ def model_train_register(spark: SparkSession, data_dir: str, model_name: str = M
     return spark.createDataFrame(row, schema)
 
 
-def champion_version(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
-                     out_dir: str | None = None, own_moves: bool = False) -> int:
-    """The version the champion alias points to.
+def champion(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
+             out_dir: str | None = None, own_moves: bool = False) -> tuple[int, str | None]:
+    """The version the champion alias points to, and its training run if the model was trained here.
 
     The given log of alias moves decides.  With ``own_moves``, the moves that
     gate runs left in the workspace's registry count as well.
     """
-    events = load(spark, data_dir, "alias_events")
+    events = load(spark, data_dir, "alias_events").withColumn("run_id", F.lit(None).cast("string"))
     if own_moves:
-        events = events.unionByName(store_for(spark, data_dir, out_dir).aliases())
-    champion = champion_versions(events).where(F.col("model_name") == model_name).first()
-    if champion is None:
+        events = events.unionByName(store_for(spark, data_dir, out_dir).alias_runs())
+    last = events.where((F.col("model_name") == model_name) & (F.col("alias") == "champion")).agg(
+        F.max(F.struct("set_at", "version", "run_id"))).first()[0]
+    if last is None:
         raise ValueError(f"{model_name} has no champion")
-    return int(champion["version"])
+    return int(last["version"]), last["run_id"]
+
+
+def champion_version(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
+                     out_dir: str | None = None, own_moves: bool = False) -> int:
+    """The version the champion alias points to (see ``champion``)."""
+    return champion(spark, data_dir, model_name, out_dir, own_moves)[0]
 
 
 def version_scorer(spark: SparkSession, data_dir: str, version: int, model_name: str = MODEL_NAME,
-                   out_dir: str | None = None) -> Callable[[DataFrame], DataFrame]:
+                   out_dir: str | None = None, run_id: str | None = None) -> Callable[[DataFrame], DataFrame]:
     """A function that adds the version's ``fraud_probability`` to feature rows.
 
-    It applies the version's registered trees, or the model saved in the
-    workspace if the version was trained there.
+    With a ``run_id`` it applies the model that this training run saved.  Otherwise
+    it applies the version's registered trees, or the last model saved as this version.
     """
-    trees = version_trees(load(spark, data_dir, "model_trees"), model_name, version)
+    trees = version_trees(load(spark, data_dir, "model_trees"), model_name, version) if run_id is None else None
     if trees:
         return lambda rows: score_with_trees(rows, trees)
-    model = store_for(spark, data_dir, out_dir).load(model_name, version)
+    model = store_for(spark, data_dir, out_dir).load(model_name, version, run_id)
     return lambda rows: score(model, rows)
 
 
 def champion_scorer(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME, out_dir: str | None = None,
                     own_moves: bool = False) -> Callable[[DataFrame], DataFrame]:
     """The scoring function of the current champion."""
-    version = champion_version(spark, data_dir, model_name, out_dir, own_moves)
-    return version_scorer(spark, data_dir, version, model_name, out_dir)
+    version, run_id = champion(spark, data_dir, model_name, out_dir, own_moves)
+    return version_scorer(spark, data_dir, version, model_name, out_dir, run_id)
 
 
 def scored_transactions(raw: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -215,13 +226,13 @@ def promotion_gate_run(spark: SparkSession, data_dir: str, model_name: str = MOD
     alias moves only when it wins.  Both holdout results go to the registry.
     """
     store = store_for(spark, data_dir, out_dir)
-    champ_version = champion_version(spark, data_dir, model_name, out_dir, own_moves)
-    champion = version_scorer(spark, data_dir, champ_version, model_name, out_dir)
-    rows = cut_lineage(training_rows(load(spark, data_dir, "card_txns")))
+    champ_version, champ_run = champion(spark, data_dir, model_name, out_dir, own_moves)
+    incumbent = version_scorer(spark, data_dir, champ_version, model_name, out_dir, champ_run)
+    rows = training_rows(load(spark, data_dir, "card_txns"))
     train, holdout = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "holdout")
     p = {**GBT_PARAMS, **(params or {})}
     challenger = train_classifier(train, params=p, seed=11)
-    cm, nm = holdout_metrics(champion(holdout)), holdout_metrics(score(challenger, holdout))
+    cm, nm = holdout_metrics(incumbent(holdout)), holdout_metrics(score(challenger, holdout))
     promoted = (cm["pr_auc"] is not None and nm["pr_auc"] is not None and nm["pr_auc"] > cm["pr_auc"] + margin)
     version = next_version(spark, data_dir, store, model_name)
     until = train.agg(F.max("event_ts")).first()[0]
@@ -246,8 +257,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, first_test: int =
     from driver threads so small weeks do not leave the cluster idle.
     """
     raw = load(spark, data_dir, "card_txns")
-    rows = training_rows(raw).drop("split")
-    rows = cut_lineage(tx.with_week_batch(rows, tx.first_event_time(raw)))
+    rows = cut_lineage(tx.with_week_batch(labelled_inputs(raw), tx.first_event_time(raw)))
     rows = rows.withColumn("_week", F.substring_index("batch", "_", -1).cast("int"))
     weeks = [r[0] for r in rows.select("_week").distinct().orderBy("_week").collect()]
     tests = [w for w in weeks if w >= first_test]
@@ -280,10 +290,10 @@ def registry_reevaluation(spark: SparkSession, data_dir: str, model_name: str =
     registered = load(spark, data_dir, "model_versions").where(F.col("model_name") == model_name).select(
         "version", "trained_until", F.col("metrics.best_threshold").isNull().alias("lacks_threshold")).dropDuplicates(["version"])
     versions = registered.collect()
-    champion = champion_version(spark, data_dir, model_name)
+    current = champion_version(spark, data_dir, model_name)
     labelled = fe.lookback_features(load(spark, data_dir, "card_txns")).where(F.col("is_fraud").isNotNull())
     seen_until = registered.select(F.max("trained_until")).scalar()
-    holdout = cut_lineage(sp.time_split(cut_lineage(labelled)).where(
+    holdout = cut_lineage(sp.time_split(labelled).where(
         (F.col("split") == "holdout") & (seen_until.isNull() | (F.col("event_ts") > seen_until))))
     scored = [version_scorer(spark, data_dir, v["version"], model_name, out_dir)(holdout).select(
         F.lit(v["version"]).alias("version"), F.col("fraud_probability").alias("score"), F.col("is_fraud").alias("label"))
@@ -291,7 +301,7 @@ def registry_reevaluation(spark: SparkSession, data_dir: str, model_name: str =
     metrics = rk.ranking_metrics(reduce(DataFrame.unionByName, scored), ["version"])
     size = holdout.agg(F.count(F.lit(1)).alias("holdout_rows"), F.count_if(F.col("is_fraud") == 1).alias("holdout_positives"))
     result = registered.join(metrics, "version", "left").join(F.broadcast(size)).select(
-        "version", (F.col("version") == champion).alias("is_champion"), "holdout_rows", "holdout_positives",
+        "version", (F.col("version") == current).alias("is_champion"), "holdout_rows", "holdout_positives",
         "pr_auc", "roc_auc", "best_threshold", "lacks_threshold")
     result = cut_lineage(result)
     result.where("lacks_threshold").select(F.lit(model_name).alias("model_name"), "version", "best_threshold") \

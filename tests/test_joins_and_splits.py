@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.functions.columns import DAY_US
 from cardwatch.operators import split as sp
 from cardwatch.operators import transactions as tx
 from cardwatch.operators.asof import asof_join, asof_periods, previous_row
@@ -34,32 +35,32 @@ def test_asof_join_keeps_null_fields_of_the_match(spark):
     assert out["ft"] == at(20) and out["v"] is None
 
 
-def test_asof_join_by_customer_matches_brute_force(spark):
+@pytest.mark.parametrize("slice_seconds", [30, 10_000])
+def test_asof_join_by_customer_matches_brute_force(spark, slice_seconds):
     rng = random.Random(3)
-    right = [(rng.randrange(3), at(rng.randrange(0, 1000, 5)), float(i)) for i in range(80)]
-    left = [(rng.randrange(3), at(rng.randrange(0, 1000, 5))) for _ in range(60)]
+    customers = [1] * 8 + [0, 2, None]  # one customer has most rows
+    right = [(rng.choice(customers), at(rng.randrange(0, 1000, 5)), float(i)) for i in range(80)] + [(0, None, 99.0)]
+    left = [(rng.choice(customers), at(rng.randrange(0, 1000, 5))) for _ in range(60)] + [(1, None)]
     r = spark.createDataFrame(right, "k long, ft timestamp, v double").withColumn("tie", F.col("v"))
     lft = spark.createDataFrame(left, "k long, t timestamp")
-    got = asof_join(lft, r, ["k"], "t", "ft", ["v"], right_tie="tie").collect()
-    for row in got:
-        cands = [(ft, v) for k, ft, v in right if k == row["k"] and ft <= row["t"]]
-        want = max(cands)[1] if cands else None
-        assert row["v"] == want
+    for strict in (False, True):
+        got = asof_join(lft, r, ["k"], "t", "ft", ["v"], strict=strict, right_tie="tie", slice_us=slice_seconds * 1_000_000).collect()
+        assert len(got) == len(left)
+        for row in got:
+            cands = [(ft, v) for k, ft, v in right if k == row["k"] and ft and row["t"] and (ft < row["t"] or ft == row["t"] and not strict)]
+            assert row["v"] == (max(cands)[1] if cands else None)
 
 
-def test_previous_row_matches_brute_force_with_split_keys(spark):
+@pytest.mark.parametrize("slice_days", [1, 7, 1000])
+def test_previous_row_matches_brute_force(spark, slice_days):
     rng = random.Random(5)
-    rows = [(i, rng.choice([1, 1, 1, 2, None]), at(rng.randrange(0, 40 * 86400, 3600)), float(i)) for i in range(300)]
+    rows = [(i, rng.choice([1, 1, 1, 2, None]), at(rng.randrange(-9 * 86400, 31 * 86400, 3600)), float(i)) for i in range(300)]
     df = spark.createDataFrame(rows, "transaction_id long, customer_id long, event_ts timestamp, amount double")
-    for hot in ([], [1]):
-        got = previous_row(df, "customer_id", "event_ts", "transaction_id", ["amount"], hot=hot).collect()
-        for r in got:
-            if r["customer_id"] is None:
-                assert r["prev_transaction_id"] is None
-                continue
-            cands = [(ts, tid) for tid, c, ts, _ in rows if c == r["customer_id"] and ts < r["event_ts"]]
-            want = max(cands)[1] if cands else None
-            assert r["prev_transaction_id"] == want
+    got = previous_row(df, "customer_id", "event_ts", "transaction_id", ["amount"], slice_us=slice_days * DAY_US).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        cands = [(ts, tid) for tid, c, ts, _ in rows if c is not None and c == r["customer_id"] and ts < r["event_ts"]]
+        assert r["prev_transaction_id"] == (max(cands)[1] if cands else None)
 
 
 def test_periods_lookup(spark):
@@ -100,6 +101,13 @@ def test_category_index(spark):
     assert rows[("merchant_category", None)] == 4 and rows[("channel", None)] == 2
 
 
+def test_many_junk_categories_keep_code_point_order(spark):
+    df = spark.range(100_000).select(F.concat(F.lit("j"), F.col("id").cast("string")).alias("c"))
+    got = {r["value"]: r["index"] for r in sp.category_index(df, ["c"]).collect()}
+    want = {v: i for i, v in enumerate(sorted(f"j{i}" for i in range(100_000)))}
+    assert got == want | {None: 100_000}
+
+
 def test_week_labels_cross_the_year_end(spark):
     days = [dt.datetime(2025, 12, 28, 12), dt.datetime(2025, 12, 29), dt.datetime(2026, 1, 5, 23, 59)]
     df = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "transaction_id long, event_ts timestamp")

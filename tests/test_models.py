@@ -116,6 +116,24 @@ def test_refused_challenger_never_scores(spark, rows, tmp_path):
     assert scored.count() == 2
 
 
+def test_training_after_a_gate_run_changes_no_alias(spark, rows, tmp_path):
+    """Two runs register one version number: the alias keeps the model it was given."""
+    folder, out = support.data_dir("sf0.001"), str(tmp_path)
+    store, train, some = models.store_for(spark, folder, out), rows.where("split = 'train'"), rows.orderBy("transaction_id").limit(20)
+    first, second = (train_classifier(train, params={"n_estimators": n}) for n in (2, 6))
+    store.save(first, "txn_risk", 99, {}, {}, None, ["amount"], "gate", "a" * 32)
+    store.set_alias("txn_risk", "champion", 99, "gate_job")
+
+    def scores(scorer) -> list:
+        return [r[0] for r in scorer(some).orderBy("transaction_id").select("fraud_probability").collect()]
+
+    before = scores(models.champion_scorer(spark, folder, out_dir=out, own_moves=True))
+    store.save(second, "txn_risk", 99, {}, {}, None, ["amount"], "train", "b" * 32)
+    assert scores(models.champion_scorer(spark, folder, out_dir=out, own_moves=True)) == before
+    assert scores(models.version_scorer(spark, folder, 99, out_dir=out)) != before
+    assert store.versions().count() == 2
+
+
 def test_drifted_batch_raises_alerts_and_is_held_once(spark, tmp_path):
     folder, out = support.data_dir("sf0.001"), str(tmp_path)
     run = monitoring.drifted_monitoring_run(spark, folder, out_dir=out)
