@@ -59,8 +59,10 @@ def _totals_in_weeks(rows: DataFrame, dedupe: bool) -> DataFrame:
         within("rows", WEEK_US).alias("txn_count_7d"),
         within("sum", DAY_US).cast("double").alias("amount_sum_24h"),
         within("values", WEEK_US).alias("_n"), within("sum", WEEK_US).alias("_s"), within("squares", WEEK_US).alias("_q"))
-    n = F.col("_n")
-    spread = (n * F.col("_q") - F.col("_s") * F.col("_s")).cast("double")
+    n, s, q = F.col("_n"), F.col("_s"), F.col("_q")
+    # Decimal products keep six places.  That suits large amounts that differ by a cent; small ones need doubles.
+    small = n * q.cast("double") - s.cast("double") * s.cast("double")
+    spread = F.when(q < 1_000_000, small).otherwise((n * q - s * s).cast("double"))
     return totals.where(F.col("_slice") == week).select(
         *[c for c in totals.columns if c not in ("_slice", "_n", "_s", "_q")],
         F.when(n > 0, F.col("_s").cast("double") / n).alias("amount_mean_7d"),

@@ -153,7 +153,10 @@ def _pair_scores(score_log: DataFrame, raw: DataFrame, champion_version: int, ch
 
 def compare_models(spark: SparkSession, data_dir: str, champion_version: int = 5,
                    challenger_version: int = 6, model_name: str = "txn_risk") -> DataFrame:
-    """Average precision of champion and challenger on exactly the same labelled transactions."""
+    """Average precision of champion and challenger on exactly the same labelled transactions.
+
+    Always two rows: without such transactions they hold 0 rows and no precision.
+    """
     both = _pair_scores(load(spark, data_dir, "score_log"), load(spark, data_dir, "card_txns"),
                         champion_version, challenger_version, model_name)
     long = both.select("transaction_id", "label", F.explode(F.array(
@@ -162,7 +165,11 @@ def compare_models(spark: SparkSession, data_dir: str, champion_version: int = 5
         F.struct(F.lit("challenger").alias("role"), F.lit(challenger_version).cast("long").alias("model_version"),
                  F.col("challenger").alias("score")))).alias("_r")).select(
         "transaction_id", "label", "_r.role", "_r.model_version", "_r.score")
-    return rk.average_precision(long, ["role", "model_version"])
+    found = rk.average_precision(long, ["role", "model_version"])
+    roles = spark.createDataFrame([("champion", champion_version), ("challenger", challenger_version)], "role string, model_version long")
+    none = F.lit(0).cast("long")
+    return roles.join(found, ["role", "model_version"], "left").select(
+        "role", "model_version", F.coalesce("rows", none).alias("rows"), F.coalesce("positives", none).alias("positives"), "pr_auc")
 
 
 _GATE_SCORE_PAIRS_SQL = """

@@ -136,6 +136,11 @@ def test_deviation_of_large_amounts_that_differ_by_a_cent(spark):
     assert by_id(lookback_features(txns(spark, rows)))[10]["amount_std_7d"] == pytest.approx(0.00527, abs=1e-5)
 
 
+def test_deviation_of_amounts_below_a_cent(spark):
+    rows = [(i, 1, T0 + dt.timedelta(minutes=i), a) for i, a in enumerate([0.0011, 0.0012, 0.0013, 5.0])]
+    assert by_id(lookback_features(txns(spark, rows)))[3]["amount_std_7d"] == pytest.approx(0.0001, rel=1e-6)
+
+
 def test_later_rows_never_change_earlier_features(spark):
     rows = _random_rows(5, 300)
     cut = T0 + dt.timedelta(days=15)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import ranking as rk
 from cardwatch.operators.models import score, train_classifier
-from cardwatch.plans import models, monitoring
+from cardwatch.plans import evaluation, models, monitoring
 from cardwatch.sources import synth
 from cardwatch.sources.model_store import ModelStore
 
@@ -134,6 +134,11 @@ def test_training_after_a_gate_run_changes_no_alias(spark, rows, tmp_path):
     assert store.versions().count() == 2
 
 
+def test_comparison_without_common_rows_has_two_rows(spark):
+    got = evaluation.compare_models(spark, support.data_dir("sf0.001"), challenger_version=12345).collect()
+    assert sorted(map(tuple, got)) == [("challenger", 12345, 0, 0, None), ("champion", 5, 0, 0, None)]
+
+
 def test_drifted_batch_raises_alerts_and_is_held_once(spark, tmp_path):
     folder, out = support.data_dir("sf0.001"), str(tmp_path)
     run = monitoring.drifted_monitoring_run(spark, folder, out_dir=out)
