@@ -60,14 +60,22 @@ def budget(size: int) -> int:
 
 
 def edits_within(item: np.ndarray, region: np.ndarray, most: int) -> int:
-    """Fewest edits that turn ``item`` into some part of ``region``, or most + 1 if there are more."""
+    """Fewest edits that turn ``item`` into some part of ``region``, or most + 1 if there are more.
+
+    The alignment stays on the diagonals that such a part can reach: from ``most`` before the region's start to
+    ``most`` after the last place where the item would fit.
+    """
     if region.tobytes().find(item.tobytes()) >= 0:
         return 0
-    place = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, char in enumerate(item, 1):
-        new = np.minimum(row + 1, np.concatenate([[i], row[:-1] + (region != char)]))
-        row = np.minimum.accumulate(new - place) + place
+    diagonals = np.arange(-most, len(region) - len(item) + most + 1)
+    if not len(diagonals):
+        return most + 1
+    padded = np.concatenate([np.zeros(most, np.uint8), region, np.zeros(most + 1, np.uint8)])
+    row = np.where(diagonals >= 0, 0, most + 1)
+    for i, char in enumerate(item):
+        new = row + (padded[i:i + len(row)] != char)
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(new - diagonals) + diagonals
         if row.min() > most:
             return most + 1
     return int(row.min())

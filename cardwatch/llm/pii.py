@@ -36,6 +36,7 @@ KINDS = [
 ]
 BASE_KINDS = 4  # the first kinds, whose spans are reported whatever their score
 CONTEXT_CHARS = 40
+OTHER_NUMBERS = "serial|tracking|order|part n|article n|isbn|sku"  # words beside numbers that aren't personal
 
 
 def _digits(match: Column) -> Column:
@@ -77,7 +78,8 @@ def _spans(kind: Kind, order: int, text: Column) -> Column:
     near = F.transform(found, lambda m, i: F.lower(F.concat(F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS)))))
     sized = F.transform(F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("match"), near.alias("near")), lambda x: F.struct(
         F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("size"), _confirmed(kind.name, x["match"]).alias("ok"),
-        (F.lit(kind.score) + F.when(x["near"].rlike(rf"\b(?:{kind.context})"), 0.2).otherwise(0.0)).alias("score")))
+        (F.lit(kind.score) + F.when(x["near"].rlike(rf"\b(?:{kind.context})"), 0.2).otherwise(0.0)
+         - F.when(x["near"].rlike(rf"\b(?:{OTHER_NUMBERS})"), 0.2).otherwise(0.0)).alias("score")))
     empty = "array<struct<start:int,order:int,kind:string,end:int,score:double>>"
     placed = F.aggregate(sized, F.struct(F.lit(0).alias("at"), F.array().cast(empty).alias("spans")), lambda a, x: F.struct(
         (a["at"] + x["gap"] + x["size"]).alias("at"),
@@ -103,7 +105,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     The columns stay as they are, but for n_chars, which is counted anew where there is one.
     """
-    found = find_personal_data(docs.select("*"))
+    given = docs.withColumnRenamed("spans", "spans_given")
+    found = find_personal_data(given)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     text = F.col("text")
     folded = F.aggregate("spans", start, lambda a, s: F.when(s["start"] >= a["at"], F.struct(
@@ -113,7 +116,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     masked = found.withColumn("text", F.when(F.size("spans") > 0, folded).otherwise(text))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return masked.select(docs.columns)
+    return masked.select(given.columns).toDF(*docs.columns)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,5 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> TextEncoder:
-    """The worker's encoder for one vocabulary (the JSON text of a tokenizers file); special tokens in texts are plain text."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return TextEncoder(tokenizer)
+    """The worker's encoder for one vocabulary (the JSON text of a tokenizers file)."""
+    return TextEncoder(Tokenizer.from_str(vocabulary))

@@ -84,7 +84,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
         F.concat(F.lit("WARC-Type: "), F.when(~first, "continuation").when(F.col("revisit"), "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), F.when(first, F.col("name")).otherwise(F.concat(F.regexp_replace("name", ">$", "."), n, F.lit(">")))),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.when(first, F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest"))),
         F.when(F.col("revisit"), F.concat(F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:"), F.col("first_page"), F.lit(">"))),
         F.when(~whole, F.concat(F.lit("WARC-Segment-Number: "), n)),

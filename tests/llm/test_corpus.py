@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import os
 import random
 import re
@@ -44,11 +46,11 @@ def test_word_coding_round_trip(bits):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_whole_text(name):
-    known = encoder(token_files.tokenizer_file(name))
-    texts = [t or "" for t in ODD_TEXTS] + ["a \n b", "\n\n\n  a\n\n b  ", "a\x85 \x85b\xa0  c", "<|endoftext|> a", prose(1, 300)]
+    known, whole = encoder(token_files.tokenizer_file(name)), Tokenizer.from_str(token_files.tokenizer_file(name))
+    texts = [t or "" for t in ODD_TEXTS] + ["a \n b", "\n\n\n  a\n\n b  ", "a\x85 \x85b\xa0  c", "a <|endoftext|> b<|endoftext|>.", "<s>[UNK] </s>[SEP]x", prose(1, 300)]
     ids, at = known.encode(*utf8(pa.array(texts)))
     for i, text in enumerate(texts):
-        assert list(ids[at[i]:at[i + 1]]) == known.tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(ids[at[i]:at[i + 1]]) == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_hold_documents_in_order(spark, tmp_path):
@@ -190,3 +192,43 @@ def test_copies_neither_hide_a_language_nor_count_twice(spark):
                    for rows in (own, own + own[:5] * 200 + own[5:6] * 500)]
     assert often.languages == once.languages == ["aa", "bb"]
     assert np.allclose(often.scaled, once.scaled)
+
+
+def test_context_decides_on_an_account_number(spark):
+    # A made-up account number with a right checksum.
+    texts = ["pay DE89370400440532013000 now", "serial DE89370400440532013000", "serial or iban DE89370400440532013000"]
+    assert [len(r.spans) for r in pii.find_personal_data(docs(spark, texts)).orderBy("doc_id").collect()] == [1, 0, 1]
+
+
+def test_alignment_matches_brute_force():
+    r = np.random.default_rng(3)
+    for _ in range(300):
+        item, region, most = r.integers(97, 100, r.integers(1, 14)).astype(np.uint8), r.integers(97, 100, r.integers(0, 25)).astype(np.uint8), int(r.integers(0, 5))
+        row = [0] * (len(region) + 1)
+        for i, a in enumerate(item, 1):
+            new = [i]
+            for j, b in enumerate(region, 1):
+                new.append(min(new[-1] + 1, row[j] + 1, row[j - 1] + (a != b)))
+            row = new
+        assert benchmark_leaks.edits_within(item, region, most) == min(min(row), most + 1)
+
+
+def test_stages_keep_unlabelled_corpora_and_columns_with_clashing_names(spark):
+    # Made-up address.
+    rows = [(i, prose(i, 30) + " a@b.example", lang, 0.125, "x", [1], 7) for i, lang in enumerate(["aa", "aa", None])]
+    given = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string, spans array<int>, row_key int")
+    for table in (given, given.withColumn("lang", F.lit(None).cast("string"))):
+        kept = corpus_pipeline.without_personal_data(spark, corpus_pipeline.with_language(spark, table, ""), "")
+        assert {(r.doc_id, r.score, r.lang_pred, tuple(r.spans), r.row_key) for r in kept.collect()} == {(i, 0.125, "x", (1,), 7) for i in range(3)}
+
+
+def test_archive_dates_are_in_utc(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        warc.write_archives(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), str(tmp_path / "w"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    data = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "w").glob("*.gz"))
+    written = dt.datetime.fromisoformat(next(warc.parse_records(data))[0]["warc-date"])
+    assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(minutes=30)
