@@ -10,7 +10,7 @@ from cardwatch.llm.corpus import stored, table
 from cardwatch.llm.token_files import tokenizer_file
 
 MIN_LANGUAGE_SCORE = 0.5
-ROW = "row_key"  # tells rows apart from the first stage on: a doc_id may be missing or repeat
+ROW = "_pipeline_row"  # tells rows apart from the first stage on: a doc_id may be missing or repeat
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -19,10 +19,16 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a known language, correct their lang and give each row a key; those without letters or a likely language go."""
+    """Keep documents in a known language, correct their lang and give each row a key; those without letters or a likely language go.
+
+    If no document has a lang, no language is known and all documents stay as they are.
+    """
     model = language.learned_from(docs, F.lit(True), language.default_pieces())
-    found = language.identify(docs, model).filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns).withColumn(ROW, F.monotonically_increasing_id())
+    if not model.languages:
+        return docs.withColumn(ROW, F.monotonically_increasing_id())
+    given = docs.withColumnsRenamed({c: f"{c}_given" for c in ("lang_pred", "score")})
+    found = language.identify(given, model).filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return found.withColumn("lang", F.col("lang_pred")).select(given.columns).toDF(*docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
