@@ -58,7 +58,6 @@ def pieces_of(docs: DataFrame, vocabulary: str, end_id: int, tokens: int) -> Dat
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").cast(pa.int64()).take(pa.array(row)), "piece": pa.array(piece.astype(np.int32)),
                 "start": pa.array(start), "length": pa.array(length), "ids_crc32": pa.array(crc, pa.int64())})
-        encoder.cache_clear()  # Spark keeps the worker for other work, which needs the memory
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
