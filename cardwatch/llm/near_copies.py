@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import components
-from cardwatch.llm.corpus import keys, stored, table
+from cardwatch.llm.corpus import hash_bitmap, keys, may_hold, stored, table
 from cardwatch.llm.text import mix, shingles, slices, utf8
 
 WIDTH = 5
@@ -81,31 +81,53 @@ def commonness(profile: DataFrame) -> np.ndarray:
     return np.maximum(2 * np.log2(np.maximum(counts, 1) / (np.median(counts) + 8)), 0).astype(np.uint8)
 
 
-def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Entries (shingle, set_id, n, at) of the inverted lists that have to be merged: each set's rarest shingles.
+def _rarest(own: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The shingles of a set whose inverted lists have to be merged, rarest first.
 
     A set of n shares at least T = ceil(n * percent / 100) shingles with whatever it links to, so its n - T + 1
-    rarest hold one of them.  ``at`` counts the set's rarer shingles.
+    rarest hold one of them.
+    """
+    rank = common[own % np.uint64(SKETCH)]
+    rarest = np.argsort(rank, kind="stable") if rank.any() else slice(None)
+    return own[rarest][:len(own) + (-percent * len(own) // 100) + 1]
+
+
+def shared_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> np.ndarray:
+    """A bitmap of those among the rarest shingles that several different sets have there."""
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            own = {_set_id(x): x for x in _sets(batch, width) if len(x)}
+            found = [_rarest(x, percent, common) for x in own.values()]
+            if found:
+                yield pa.record_batch({"shingle": pa.array(np.concatenate(found).view(np.int64)),
+                                       "set_id": pa.array(np.repeat(np.fromiter(own, np.int64), list(map(len, found))))})
+
+    lists = docs.select("text").mapInArrow(rarest, "shingle long, set_id long").groupBy("shingle")
+    several = lists.agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).filter("least < most")
+    return hash_bitmap(several, F.col("shingle"))
+
+
+def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
+    """Entries (shingle, set_id, n, at) of the inverted lists of each set's rarest shingles.
+
+    ``at`` counts the set's rarer shingles.  Lists of a single set link nothing: a bitmap of fixed size leaves out
+    most of them, so they are neither stored nor shuffled.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(shared_shingles(docs, width, percent, common))
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            found, names, sizes = [], [], []
-            for own in _sets(batch, width):
-                n = len(own)
-                rank = common[own % np.uint64(SKETCH)]
-                if rank.any():
-                    rare = own[np.argsort(rank, kind="stable")[:n + (-percent * n // 100) + 1]]
-                else:
-                    rare = own[:n + (-percent * n // 100) + 1]
-                if n:
-                    found.append(rare)
-                    names.append(_set_id(own))
-                    sizes.append(n)
+            own = {_set_id(x): x for x in _sets(batch, width) if len(x)}
+            found, at = [], []
+            for x in own.values():
+                rare = _rarest(x, percent, common)
+                at.append(np.flatnonzero(may_hold(shared.value, rare)).astype(np.int32))
+                found.append(rare[at[-1]])
             if found:
                 each = list(map(len, found))
-                yield pa.record_batch({"shingle": pa.array(np.concatenate(found).astype(np.int64)), "set_id": pa.array(np.repeat(names, each)),
-                                       "n": pa.array(np.repeat(np.array(sizes, np.int32), each)),
-                                       "at": pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in each]))})
+                sizes = np.fromiter(map(len, own.values()), np.int32)
+                yield pa.record_batch({"shingle": pa.array(np.concatenate(found).view(np.int64)), "set_id": pa.array(np.repeat(np.fromiter(own, np.int64), each)),
+                                       "n": pa.array(np.repeat(sizes, each)), "at": pa.array(np.concatenate(at))})
 
     return docs.select("text").mapInArrow(entries, "shingle long, set_id long, n int, at int")
 
@@ -158,9 +180,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) -> DataFrame:
     """Components (node, component) of the links between different shingle sets."""
-    entries = stored(short_lists(docs, width, percent, commonness(profile)), "short-lists")
-    shared = entries.groupBy("shingle").count().filter("count > 1")
-    lists = stored(entries.join(keys(shared.select("shingle")), "shingle", "left_semi").distinct(), "shared-lists")
+    lists = stored(short_lists(docs, width, percent, commonness(profile)).distinct(), "short-lists")
 
     odd = [f"odd_{i}" for i in range(ODD_WORDS)]
 

@@ -4,7 +4,8 @@ A window is repeated if its words also start in a document with a smaller id.  R
 of a text one running sum, and Spark finds the smallest document of each hash.  Most windows of a corpus occur
 once, and these needn't be moved: each window has an anchor, the least hash among its short runs of words.  Equal
 windows have equal anchors, so a window whose anchor occurs in one document only can't be repeated.  A bitmap of
-fixed size tells which anchors may occur in several; where it errs, a window is counted that needn't be.
+fixed size tells which anchors may occur in several; where it errs, a window is counted that needn't be, so a corpus
+that fills it moves more windows.
 """
 
 from __future__ import annotations
@@ -17,13 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.corpus import table
+from cardwatch.llm.corpus import hash_bitmap, may_hold, table
 from cardwatch.llm.text import mix, slices, utf8, words
 
 WIDTH = 50
 ANCHOR_WORDS = 10
-FILTER_BITS = 27  # the bitmap has 2^27 bits, 16 MB for each worker; a corpus that fills it moves more windows
-_PAGE = 15  # bits of a place within one of the bitmap's parts
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -85,13 +84,7 @@ def shared_anchors(docs: DataFrame, width: int) -> np.ndarray:
             yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(row[new])), "anchor": pa.array(anchor[new].view(np.int64))})
 
     found = docs.mapInArrow(anchors, "doc_id long, anchor long").groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    slot = F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)
-    pages = found.filter("least < most").groupBy(F.shiftright(slot, _PAGE).alias("page")).agg(
-        F.bitmap_construct_agg(slot.bitwiseAND((1 << _PAGE) - 1)).alias("bits"))
-    bitmap = np.zeros((1 << FILTER_BITS - _PAGE, 1 << _PAGE - 3), np.uint8)
-    for page, bits in pages.toLocalIterator():
-        bitmap[page] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
+    return hash_bitmap(found.filter("least < most"), F.col("anchor"))
 
 
 def repeatable_windows(docs: DataFrame, width: int) -> DataFrame:
@@ -106,8 +99,7 @@ def repeatable_windows(docs: DataFrame, width: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             row, at, window, anchor = _windows(batch, width)
-            slot = anchor & np.uint64((1 << FILTER_BITS) - 1)
-            maybe = np.flatnonzero(shared.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+            maybe = np.flatnonzero(may_hold(shared.value, anchor))
             row, at, window = row[maybe], at[maybe], window[maybe]
             doc = batch.column("doc_id").to_numpy()[row]
             order = np.lexsort((doc, window))
