@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import transactions as tx
 from cardwatch.operators.features import lookback_features
 from cardwatch.plans.common import load, workspace
+from cardwatch.sources.tables import replace_table
 
 # One more day than the feed covers.
 SNAPSHOT_TIME = "2026-01-22 00:00:00"
@@ -33,9 +34,9 @@ def online_feature_snapshot(spark: SparkSession, data_dir: str, as_of: str = SNA
         F.avg("amount").alias("amount_mean_7d"),
         F.coalesce(F.stddev_samp("amount"), F.lit(1.0)).alias("amount_std_7d"))
     path = os.path.join(workspace(spark, data_dir, out_dir), "online_features")
-    snapshot.withColumn("as_of", now).select(
+    replace_table(snapshot.withColumn("as_of", now).select(
         "customer_id", "as_of", "last_event_ts", "txn_count_1h", "txn_count_24h", "amount_sum_24h", "amount_mean_7d",
-        "amount_std_7d").write.mode("overwrite").parquet(path)
+        "amount_std_7d"), path)
     return spark.read.parquet(path)
 
 

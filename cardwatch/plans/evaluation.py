@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from cardwatch.operators import scores as sc
 from cardwatch.operators.asof import asof_periods
 from cardwatch.operators.registry import champion_periods
 from cardwatch.plans.common import TIMED_TXNS_SQL, load, workspace
+from cardwatch.sources.results import append_evaluations
 
 # DuckDB: labelled (transaction, version) pairs with each version's earliest non-null score, and their
 # running class counts from the highest score down (for checks).
@@ -102,8 +102,7 @@ def version_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None =
     result = metrics.join(period, ["model_name", "model_version"]).select(
         "model_name", "model_version", "rows", "positives", "pr_auc", "roc_auc", "best_threshold",
         "first_scored", "last_scored")
-    path = os.path.join(workspace(spark, data_dir, out_dir), "model_evaluations")
-    return _append_and_read(result, path, "evaluated_at")
+    return append_evaluations(result, workspace(spark, data_dir, out_dir), "logged scores").select(*result.columns)
 
 
 VERSION_EVALUATION_SQL = """
@@ -130,15 +129,6 @@ SELECT * FROM m JOIN t USING (model_name, model_version)
 """
 
 
-def _append_and_read(rows: DataFrame, path: str, stamp: str) -> DataFrame:
-    """Append ``rows`` to the table at ``path`` under a fresh run id and return them as written."""
-    run = uuid.uuid4().hex
-    rows.withColumn(stamp, F.current_timestamp()).withColumn("run_id", F.lit(run)) \
-        .write.mode("append").parquet(path)
-    written = rows.sparkSession.read.parquet(path).where(F.col("run_id") == run)
-    return written.select(*rows.columns)
-
-
 def _pair_scores(score_log: DataFrame, raw: DataFrame, champion_version: int, challenger_version: int,
                  model_name: str) -> DataFrame:
     """Labelled transactions scored (non-null) by both versions: ``transaction_id, label, champion, challenger``."""
@@ -212,15 +202,23 @@ def decide(comparison: DataFrame, champion_version: int, challenger_version: int
         (F.col("challenger_pr_auc") - F.col("champion_pr_auc")).alias("gain"), promoted.alias("promoted"))
 
 
+def record_decision(decision: DataFrame, root: str, model_name: str) -> DataFrame:
+    """Append a gate's decision to the evaluations table, as a result of the challenger beside the champion's."""
+    return append_evaluations(decision.withColumnsRenamed({
+        "challenger_version": "model_version", "holdout_rows": "rows", "holdout_positives": "positives",
+        "challenger_pr_auc": "pr_auc"}).withColumn("model_name", F.lit(model_name)), root, "gate")
+
+
 def promotion_decision(spark: SparkSession, data_dir: str, champion_version: int = 5,
                        challenger_version: int = 6, margin: float = 0.005, model_name: str = "txn_risk",
                        out_dir: str | None = None) -> DataFrame:
     """Whether the challenger replaces the champion; the decision is recorded in the evaluations table."""
     cmp = compare_models(spark, data_dir, champion_version, challenger_version, model_name)
     decision = decide(cmp, champion_version, challenger_version, margin)
-    path = os.path.join(workspace(spark, data_dir, out_dir), "gate_decisions")
-    return _append_and_read(decision.withColumn("model_name", F.lit(model_name)), path, "decided_at") \
-        .drop("model_name")
+    written = record_decision(decision, workspace(spark, data_dir, out_dir), model_name)
+    return written.select(
+        "champion_version", F.col("model_version").alias("challenger_version"), F.col("rows").alias("holdout_rows"), "champion_pr_auc",
+        F.col("pr_auc").alias("challenger_pr_auc"), "margin", (F.col("pr_auc") - F.col("champion_pr_auc")).alias("gain"), "promoted")
 
 
 PROMOTION_DECISION_SQL = _GATE_SCORE_PAIRS_SQL + """

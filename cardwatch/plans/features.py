@@ -13,9 +13,8 @@ from cardwatch.operators import transactions as tx
 from cardwatch.operators.asof import asof_join, previous_row
 from cardwatch.operators.registry import champion_versions
 from cardwatch.plans.common import load, workspace
-from cardwatch.session import materialize
 from cardwatch.sources.feature_store import write_feature_table
-from cardwatch.sources.tables import CARD_TXNS, table_path
+from cardwatch.sources.tables import CARD_TXNS, replace_table, table_path
 
 FEATURE_TABLE_DESCRIPTION = ("Point-in-time fraud features per transaction: velocity counts, 24-hour "
                              "spend, amount deviation from the customer's past week, time of day.")
@@ -26,15 +25,17 @@ def transactions_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Re-sent copies count once.  The clean table and the quarantine table are
     replaced on every run, so a rerun after a stop yields the same tables.
-    Returns the clean table as written.
+    Row count and fraud rate go to ``transactions_report``.  Returns the clean table as written.
     """
     root = workspace(spark, data_dir, out_dir)
     raw = spark.read.schema(CARD_TXNS).parquet(table_path(data_dir, "card_txns"))
     txns = tx.distinct_transactions(raw)
     clean_path, quarantine_path = os.path.join(root, "transactions"), os.path.join(root, "transactions_quarantine")
-    txns.where(F.col("event_ts").isNotNull()).write.mode("overwrite").parquet(clean_path)
-    txns.where(F.col("event_ts").isNull()).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(clean_path)
+    replace_table(txns.where(F.col("event_ts").isNotNull()), clean_path)
+    replace_table(txns.where(F.col("event_ts").isNull()), quarantine_path)
+    clean = spark.read.schema(CARD_TXNS).parquet(clean_path)
+    replace_table(ingest_report(clean), os.path.join(root, "transactions_report"))
+    return clean
 
 
 def ingest_report(clean: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def feature_table_build(spark: SparkSession, data_dir: str, out_dir: str | None
     """Compute the feature table and publish it keyed by (transaction_id, event_ts); return it as written."""
     root = workspace(spark, data_dir, out_dir)
     path = os.path.join(root, "txn_features")
-    table = materialize(fe.feature_table(load(spark, data_dir, "card_txns")))
+    table = fe.feature_table(load(spark, data_dir, "card_txns"))
     write_feature_table(table, path, ["transaction_id", "event_ts"], "event_ts", FEATURE_TABLE_DESCRIPTION)
     return spark.read.parquet(path)
 

@@ -26,11 +26,13 @@ from cardwatch.operators.asof import asof_join
 from cardwatch.operators.models import GBT_PARAMS, score, train_classifier
 from cardwatch.operators.tree_scores import score_with_trees, version_trees
 from cardwatch.plans.common import load, workspace
+from cardwatch.plans.evaluation import record_decision
 from cardwatch.plans.features import label_rows
 from cardwatch.session import cut_lineage
 from cardwatch.sources import synth
 from cardwatch.sources.model_store import ModelStore
-from cardwatch.sources.tables import replace_partitions
+from cardwatch.sources.results import append_evaluations, read_predictions, write_predictions
+from cardwatch.sources.tables import replace_table
 
 MODEL_NAME = "txn_risk"
 MARGIN = 0.005
@@ -163,16 +165,18 @@ def scored_transactions(raw: DataFrame, scorer: Callable[[DataFrame], DataFrame]
 
 def weekly_batch_scoring(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
                          out_dir: str | None = None, own_moves: bool = False) -> DataFrame:
-    """Score every transaction with the champion and write the predictions table partitioned by batch.
+    """Score every transaction with the champion and put the rows into the predictions table, in place of the last run's.
 
     The row count and mean probability of each batch are written beside it as ``batch_report``.
     """
     root = workspace(spark, data_dir, out_dir)
-    scorer = champion_scorer(spark, data_dir, model_name, out_dir, own_moves)
-    path = os.path.join(root, "scored_predictions")
-    scored_transactions(load(spark, data_dir, "card_txns"), scorer).write.mode("overwrite").partitionBy("batch").parquet(path)
-    written = spark.read.parquet(path).select(*PREDICTION_COLUMNS)
-    batch_report(written).write.mode("overwrite").parquet(os.path.join(root, "batch_report"))
+    version, run_id = champion(spark, data_dir, model_name, out_dir, own_moves)
+    scorer = version_scorer(spark, data_dir, version, model_name, out_dir, run_id)
+    run = f"weekly {model_name}"
+    scored = scored_transactions(load(spark, data_dir, "card_txns"), scorer)
+    write_predictions(scored.withColumn("model_version", F.lit(version)), root, run)
+    written = read_predictions(spark, root).where(F.col("run") == run).select(*PREDICTION_COLUMNS)
+    replace_table(batch_report(written), os.path.join(root, "batch_report"))
     return written
 
 
@@ -206,15 +210,15 @@ def drifted_batch_append(spark: SparkSession, data_dir: str, days: int = 14, dri
     the batch.  Returns its rows.
     """
     root = workspace(spark, data_dir, out_dir)
-    scorer = champion_scorer(spark, data_dir, model_name, out_dir)
+    version, run_id = champion(spark, data_dir, model_name, out_dir)
+    scorer = version_scorer(spark, data_dir, version, model_name, out_dir, run_id)
     raw = load(spark, data_dir, "card_txns")
     bounds = raw.agg(F.date_add(F.to_date(F.max("event_ts")), 1).alias("next_day"), F.max("transaction_id").alias("top")).first()
     batch = synth.generate(synth.customer_profiles(raw), days, dt.datetime.combine(bounds["next_day"], dt.time()),
                            drift=drift, seed=seed, id_offset=int(bounds["top"]) + 1)
     scored = scorer(fe.lookback_features(batch)).withColumn("batch", F.lit("drifted")).select(*PREDICTION_COLUMNS)
-    path = os.path.join(root, "scored_predictions")
-    replace_partitions(scored, path, ["batch"])
-    return spark.read.parquet(path).where(F.col("batch") == "drifted").select(*PREDICTION_COLUMNS)
+    write_predictions(scored.withColumn("model_version", F.lit(version)), root, f"drifted {model_name}")
+    return read_predictions(spark, root).where(F.col("run") == f"drifted {model_name}").select(*PREDICTION_COLUMNS)
 
 
 def promotion_gate_run(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME,
@@ -246,7 +250,9 @@ def promotion_gate_run(spark: SparkSession, data_dir: str, model_name: str = MOD
             bool(promoted))]
     schema = ("champion_version long, holdout_rows long, holdout_positives long, champion_pr_auc double, "
               "challenger_pr_auc double, margin double, gain double, promoted boolean")
-    return spark.createDataFrame(row, schema)
+    decision = spark.createDataFrame(row, schema)
+    record_decision(decision.withColumn("challenger_version", F.lit(version)), workspace(spark, data_dir, out_dir), model_name)
+    return decision
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, first_test: int = 2, params: dict | None = None,
@@ -304,9 +310,9 @@ def registry_reevaluation(spark: SparkSession, data_dir: str, model_name: str =
         "version", (F.col("version") == current).alias("is_champion"), "holdout_rows", "holdout_positives",
         "pr_auc", "roc_auc", "best_threshold", "lacks_threshold")
     result = cut_lineage(result)
-    result.where("lacks_threshold").select(F.lit(model_name).alias("model_name"), "version", "best_threshold") \
-        .write.mode("overwrite").parquet(os.path.join(root, "version_thresholds"))
+    thresholds = result.where("lacks_threshold").select(F.lit(model_name).alias("model_name"), "version", "best_threshold")
+    replace_table(thresholds, os.path.join(root, "version_thresholds"))
     result = result.drop("lacks_threshold")
-    result.withColumn("evaluated_at", F.current_timestamp()).write.mode("append").parquet(
-        os.path.join(root, "registry_evaluations"))
+    append_evaluations(result.select(F.lit(model_name).alias("model_name"), F.col("version").alias("model_version"), F.col("holdout_rows").alias("rows"),
+                                     F.col("holdout_positives").alias("positives"), "pr_auc", "roc_auc", "best_threshold"), root, "reevaluation")
     return result

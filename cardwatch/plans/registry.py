@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import registry as rg
 from cardwatch.plans.common import load, workspace
+from cardwatch.sources.tables import replace_table
 
 
 def champion_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,7 +21,7 @@ def champion_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     report = rg.champion_export(load(spark, data_dir, "model_versions"), load(spark, data_dir, "alias_events"))
     root = os.path.join(workspace(spark, data_dir, out_dir), "export")
     trees = load(spark, data_dir, "model_trees").join(report.select("model_name", "version"), ["model_name", "version"])
-    trees.write.mode("overwrite").partitionBy("model_name", "version").parquet(os.path.join(root, "trees"))
+    replace_table(trees, os.path.join(root, "trees"), ["model_name", "version"])
     report.select("model_name", "version", "best_threshold", "feature_order").write.mode("overwrite") \
         .option("ignoreNullFields", "false").json(os.path.join(root, "serving"))
     return report

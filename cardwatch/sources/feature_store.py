@@ -13,6 +13,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.sources.tables import replace_table
+
 
 class DuplicateKeyError(ValueError):
     """The primary key of a feature table repeats or holds nulls."""
@@ -20,28 +22,27 @@ class DuplicateKeyError(ValueError):
 
 def check_primary_key(df: DataFrame, keys: list[str]) -> None:
     """Raise ``DuplicateKeyError`` if any key column is null or a key repeats (one aggregate job)."""
-    null_key = F.count_if(F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1
-                          else F.col(keys[0]).isNull())
-    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.count_if(F.col("_n") > 1).alias("repeated"),
-                  F.sum("_n").alias("rows")).first())
-    nulls = df.agg(null_key.alias("nulls")).first()["nulls"]
-    if nulls:
-        raise DuplicateKeyError(f"{nulls} rows have a null primary key {keys}")
+    null_key = F.greatest(F.lit(False), *[F.col(k).isNull() for k in keys])
+    stats = df.groupBy(*keys).count().agg(
+        F.sum(F.when(null_key, F.col("count"))).alias("nulls"), F.count_if(F.col("count") > 1).alias("repeated")).first()
+    if stats["nulls"]:
+        raise DuplicateKeyError(f"{stats['nulls']} rows have a null primary key {keys}")
     if stats["repeated"]:
         raise DuplicateKeyError(f"{stats['repeated']} values of primary key {keys} repeat")
 
 
 def write_feature_table(df: DataFrame, path: str, primary_keys: list[str], time_key: str,
                         description: str) -> None:
-    """Check the key, replace the table's contents and record its keys and description."""
-    check_primary_key(df, primary_keys)
-    df.write.mode("overwrite").parquet(path)
+    """Write the rows once, check their key as written, record keys and description, then replace the table."""
+    spark = df.sparkSession
     meta = {"primary_keys": primary_keys, "timestamp_keys": [time_key], "description": description,
             "columns": df.columns}
-    spark = df.sparkSession
-    (spark.createDataFrame([(json.dumps(meta),)], "meta string")
-     .coalesce(1).write.mode("overwrite").text(f"{path}/_metadata_table"))
+
+    def complete(new: str) -> None:
+        check_primary_key(spark.read.schema(df.schema).parquet(new), primary_keys)
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{new}/_metadata_table")
+
+    replace_table(df, path, before=complete)
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,8 @@ UTC session so that time arithmetic works on instants.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +113,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, before: Callable[[str], None] | None = None) -> None:
+    """Replace the whole table at ``path``: write the new one beside it, then switch by rename.
+
+    ``before`` gets the folder of the new table and may check or complete it; if it raises, the new table goes and the
+    old one stays.  So does a write that stops halfway, and ``df`` may read the table that it replaces.  The replaced
+    contents stay beside the table as ``<path>-until-<id>``, to go back to or to delete by the store's own rules.
+    """
+    spark = df.sparkSession
+    run = uuid.uuid4().hex[:12]
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    table, new, old = hadoop(path), hadoop(f"{path}-new-{run}"), hadoop(f"{path}-until-{run}")
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        df.write.partitionBy(*partition_by or []).parquet(f"{path}-new-{run}")
+        if before:
+            before(f"{path}-new-{run}")
+    except Exception:
+        files.delete(new, True)
+        raise
+    replaced = files.exists(table)
+    if replaced and not files.rename(table, old):
+        raise OSError(f"{path} can't be replaced; the new table is {new}")
+    if not files.rename(new, table):
+        if replaced:
+            files.rename(old, table)
+        raise OSError(f"{path} can't be replaced; the new table is {new}")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``, so a rerun replaces its own rows."""
     spark = df.sparkSession

@@ -142,7 +142,7 @@ def test_comparison_without_common_rows_has_two_rows(spark):
 def test_drifted_batch_raises_alerts_and_is_held_once(spark, tmp_path):
     folder, out = support.data_dir("sf0.001"), str(tmp_path)
     run = monitoring.drifted_monitoring_run(spark, folder, out_dir=out)
-    held = spark.read.parquet(os.path.join(out, "scored_predictions")).where("batch = 'drifted'").count()
+    held = spark.read.parquet(os.path.join(out, "predictions")).where("batch = 'drifted'").count()
     assert run["retrain_needed"] and run["fired"].where("alert = 'DRIFT'").count() > 0
     assert {r["batch"] for r in run["metrics"].select("batch").distinct().collect()} == {"drifted"}
     assert models.drifted_batch_append(spark, folder, out_dir=out).count() == held
