@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import ranking as rk
 from cardwatch.operators import scores as sc
 from cardwatch.operators.asof import asof_periods
+from cardwatch.operators.calibration import calibrated
 from cardwatch.operators.registry import champion_periods
 from cardwatch.plans.common import TIMED_TXNS_SQL, load, workspace
 from cardwatch.sources.results import append_evaluations
@@ -92,6 +93,11 @@ FROM fb GROUP BY model_version
 """
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true fraud probability behind each score of each version, as its labelled transactions show it."""
+    return calibrated(pairs(spark, data_dir), "model_version").withColumnRenamed("score", "fraud_probability")
+
+
 def version_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One evaluation row per (model, version) from its logged scores, appended to the evaluations table."""
     score_log = load(spark, data_dir, "score_log")
