@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +25,12 @@ from cardwatch.llm.text import mix, shingles, slices, utf8
 
 WIDTH = 5
 PERCENT = 80
-SKETCH = 1 << 20  # counters for how common shingles are; only their order of rarity depends on it
-_PART = 1 << 12
 OUTLINE = 256
 HUBS = 8  # at most so many different ones for a text
 ODD_WORDS = 8  # 64 classes of hashes each
+_PART = 1 << 22  # shingles counted by one task, about
 
-PROFILE = "doc_id long, text_id long, n_shingles long, set_id long, part int, counts binary"
+PROFILE = "doc_id long, text_id long, n_shingles long, set_id long"
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -46,88 +44,79 @@ def _set_id(own: np.ndarray) -> int:
     return int(mix(own).sum(dtype=np.uint64).astype(np.int64)) if len(own) else 0
 
 
+def _different(batch: pa.RecordBatch, width: int) -> dict[int, np.ndarray]:
+    """The different sets of a batch that aren't empty, by their identity."""
+    return {_set_id(x): x for x in _sets(batch, width) if len(x)}
+
+
 def _text_id() -> Column:
     """A hash by which the texts of rows without a doc_id are found again."""
     return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_id")
 
 
 def profiles(docs: DataFrame, width: int) -> DataFrame:
-    """Size and identity of every text's shingle set, and rows with each task's counters of how common shingles are."""
+    """Size and identity of every text's shingle set."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.zeros(SKETCH, np.uint32)
         for batch in slices(batches, "text", 1 << 20):
-            size, name = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            for i, own in enumerate(_sets(batch, width)):
-                size[i], name[i] = len(own), _set_id(own)
-                common[own % np.uint64(SKETCH)] += np.uint32(1)
-            none = pa.nulls(len(batch))
-            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "text_id": batch.column("text_id"), "n_shingles": pa.array(size), "set_id": pa.array(name),
-                                   "part": none.cast(pa.int32()), "counts": none.cast(pa.binary())})
-        rows = [x.tobytes() for x in np.minimum(common, 65535).astype(np.uint16).reshape(-1, _PART)]
-        none = pa.nulls(len(rows), pa.int64())
-        yield pa.record_batch({"doc_id": none, "text_id": none, "n_shingles": none, "set_id": none, "part": pa.array(range(len(rows)), pa.int32()), "counts": pa.array(rows)})
+            own = [(len(x), _set_id(x)) for x in _sets(batch, width)]
+            size, name = np.array(own, np.int64).reshape(-1, 2).T
+            yield pa.record_batch({"doc_id": batch.column("doc_id").cast(pa.int64()), "text_id": batch.column("text_id"),
+                                   "n_shingles": pa.array(size), "set_id": pa.array(name)})
 
     return docs.select("doc_id", "text", _text_id()).mapInArrow(profile, PROFILE)
 
 
-def commonness(profile: DataFrame) -> np.ndarray:
-    """For each counter, how far it exceeds the usual count, in half powers of two: SKETCH bytes, most of them 0."""
-    def total(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        counts = sum(np.frombuffer(x, np.uint16).astype(np.uint64) for x in rows["counts"])
-        return pd.DataFrame({"part": [key[0]], "counts": [counts.tobytes()]})
-
-    parts = profile.filter("part is not null").select("part", "counts").groupBy("part").applyInPandas(total, "part int, counts binary")
-    counts = np.concatenate([np.frombuffer(r.counts, np.uint64) for r in sorted(parts.collect())])
-    return np.maximum(2 * np.log2(np.maximum(counts, 1) / (np.median(counts) + 8)), 0).astype(np.uint8)
-
-
-def _rarest(own: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """The shingles of a set whose inverted lists have to be merged, rarest first.
+def shared_shingles(docs: DataFrame, width: int, total: int) -> np.ndarray:
+    """A bitmap of the shingles that occur in several texts, out of ``total`` in all.
 
-    A set of n shares at least T = ceil(n * percent / 100) shingles with whatever it links to, so its n - T + 1
-    rarest hold one of them.
+    Every shingle is counted, as 4 bytes in one of many parts; the parts grow in number with the corpus, not in
+    size.  A batch of texts sends each shingle twice at most, however many of its texts hold it.
     """
-    rank = common[own % np.uint64(SKETCH)]
-    rarest = np.argsort(rank, kind="stable") if rank.any() else slice(None)
-    return own[rarest][:len(own) + (-percent * len(own) // 100) + 1]
-
+    parts = total // _PART + 1
 
-def shared_shingles(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> np.ndarray:
-    """A bitmap of those among the rarest shingles that several different sets have there."""
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            own = {_set_id(x): x for x in _sets(batch, width) if len(x)}
-            found = [_rarest(x, percent, common) for x in own.values()]
-            if found:
-                yield pa.record_batch({"shingle": pa.array(np.concatenate(found).view(np.int64)),
-                                       "set_id": pa.array(np.repeat(np.fromiter(own, np.int64), list(map(len, found))))})
-
-    lists = docs.select("text").mapInArrow(rarest, "shingle long, set_id long").groupBy("shingle")
-    several = lists.agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).filter("least < most")
+            own = list(_different(batch, width).values())
+            if own:
+                found = np.sort(np.concatenate(own))
+                found = found[np.append([True, True], found[2:] != found[:-2])[:len(found)]]
+                part = ((found >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                filled, first = np.unique(part[order], return_index=True)
+                low = np.split(found[order].astype(np.uint32), first[1:])
+                yield pa.record_batch({"part": pa.array(filled), "low": pa.array([x.tobytes() for x in low], pa.binary())})
+
+    def repeated(rows: pa.Table) -> pa.Table:
+        low = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("low")]))
+        return pa.table({"shingle": pa.array(np.unique(low[1:][low[1:] == low[:-1]]).astype(np.int64))})
+
+    several = docs.select("text").mapInArrow(dealt, "part int, low binary").groupBy("part").applyInArrow(repeated, "shingle long")
     return hash_bitmap(several, F.col("shingle"))
 
 
-def short_lists(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Entries (shingle, set_id, n, at) of the inverted lists of each set's rarest shingles.
+def short_lists(docs: DataFrame, width: int, percent: int, shared: np.ndarray) -> DataFrame:
+    """Entries (shingle, set_id, n, at) of the inverted lists that have to be merged.
 
-    ``at`` counts the set's rarer shingles.  Lists of a single set link nothing: a bitmap of fixed size leaves out
-    most of them, so they are neither stored nor shuffled.
+    A set of n shares at least T = ceil(n * percent / 100) shingles with whatever it links to, so its n - T + 1
+    rarest hold one of them.  Shingles of a single text are the rarest.  Their lists link nothing and are left out, so
+    a text with that many of its own has no entries.  ``at`` counts the set's rarer shingles.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(shared_shingles(docs, width, percent, common))
+    shared = docs.sparkSession.sparkContext.broadcast(shared)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            own = {_set_id(x): x for x in _sets(batch, width) if len(x)}
+            own = _different(batch, width)
             found, at = [], []
             for x in own.values():
-                rare = _rarest(x, percent, common)
-                at.append(np.flatnonzero(may_hold(shared.value, rare)).astype(np.int32))
-                found.append(rare[at[-1]])
+                several = x[may_hold(shared.value, x)]
+                single = len(x) - len(several)
+                found.append(several[:max(len(x) + (-percent * len(x) // 100) + 1 - single, 0)])
+                at.append(single + np.arange(len(found[-1]), dtype=np.int32))
             if found:
                 each = list(map(len, found))
                 sizes = np.fromiter(map(len, own.values()), np.int32)
                 yield pa.record_batch({"shingle": pa.array(np.concatenate(found).view(np.int64)), "set_id": pa.array(np.repeat(np.fromiter(own, np.int64), each)),
-                                       "n": pa.array(np.repeat(sizes, each)), "at": pa.array(np.concatenate(at))})
+                                       "n": pa.array(np.repeat(sizes, each)), "at": pa.array(np.concatenate(at).astype(np.int32))})
 
     return docs.select("text").mapInArrow(entries, "shingle long, set_id long, n int, at int")
 
@@ -158,11 +147,11 @@ def _passing(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[np.
     return whole.select("a", "b", "value_a", "value_b").mapInArrow(probe, "a long, b long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, whole: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Those pairs (a, b) of sets that share enough shingles.
 
     The outlines of two sets bound what they can share, which settles most pairs.  For the others the smaller set
-    is looked up in the larger.
+    is looked up in the larger; ``whole`` returns the hashes of the sets with given identities.
     """
     def enough(shared: int, size_a: int, size_b: int) -> bool:
         return 100 * shared >= percent * (size_a + size_b - shared)
@@ -175,27 +164,38 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         a, b = sorted((x.view(np.uint64), y.view(np.uint64)), key=len)
         return enough(int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()), len(a), len(b))
 
-    return _passing(stored(_passing(pairs, sets, "outline", may_share), "likely-pairs"), sets, "hashes", share)
+    likely = stored(_passing(pairs, sets, "outline", may_share), "likely-pairs")
+    return _passing(likely, whole(likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()), "hashes", share)
+
+
+def _of_sets(docs: DataFrame, profile: DataFrame, wanted: DataFrame, width: int, make: Callable[[list[np.ndarray]], dict], schema: str) -> DataFrame:
+    """What ``make`` returns for the shingle sets whose set_id is ``wanted``, from one text of each."""
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            own = list(_sets(batch, width))
+            yield pa.record_batch({"set_id": pa.array([_set_id(x) for x in own], pa.int64())} | make(own))
+
+    holders = stored(profile.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("text_id").alias("text_id")), "holders")
+    named = docs.select("doc_id", "text").join(keys(holders.filter("doc_id is not null").select("doc_id")), "doc_id", "left_semi").select("text")
+    nameless = docs.filter("doc_id is null").select("text", _text_id()).join(keys(holders.filter("doc_id is null").select("text_id")), "text_id", "left_semi").select("text").distinct()
+    return named.unionByName(nameless).mapInArrow(made, f"set_id long, {schema}")
 
 
 def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) -> DataFrame:
     """Components (node, component) of the links between different shingle sets."""
-    lists = stored(short_lists(docs, width, percent, commonness(profile)).distinct(), "short-lists")
+    total = profile.agg(F.sum("n_shingles")).first()[0] or 0
+    lists = stored(short_lists(docs, width, percent, shared_shingles(docs, width, total)).distinct(), "short-lists")
 
     odd = [f"odd_{i}" for i in range(ODD_WORDS)]
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
-            own = list(_sets(batch, width))
-            bits = np.array([_odd(x) for x in own]).reshape(len(own), ODD_WORDS)
-            yield pa.record_batch({"set_id": pa.array([_set_id(x) for x in own], pa.int64()), "hashes": pa.array([x.tobytes() for x in own], pa.binary()),
-                                   "outline": pa.array([_outline(x) for x in own], pa.binary())} | {x: pa.array(bits[:, i]) for i, x in enumerate(odd)})
+    def outlines(own: list[np.ndarray]) -> dict:
+        bits = np.array([_odd(x) for x in own]).reshape(len(own), ODD_WORDS)
+        return {"outline": pa.array([_outline(x) for x in own], pa.binary())} | {x: pa.array(bits[:, i]) for i, x in enumerate(odd)}
 
-    holders = profile.join(lists.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("text_id").alias("text_id"))
-    named = docs.select("doc_id", "text").join(keys(holders.select("doc_id")), "doc_id", "left_semi").select("text")
-    nameless = docs.filter("doc_id is null").select("text", _text_id()).join(keys(holders.filter("doc_id is null").select("text_id")), "text_id", "left_semi").select("text").distinct()
-    sets = stored(named.unionByName(nameless).mapInArrow(
-        hashed, ", ".join(["set_id long, hashes binary, outline binary", *(f"{x} long" for x in odd)])), "sets")
+    def whole(wanted: DataFrame) -> DataFrame:
+        return _of_sets(docs, profile, wanted, width, lambda own: {"hashes": pa.array([x.tobytes() for x in own], pa.binary())}, "hashes binary")
+
+    sets = stored(_of_sets(docs, profile, lists.select("set_id").distinct(), width, outlines, ", ".join(["outline binary", *(f"{x} long" for x in odd)])), "sets")
 
     size_fits = (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
     # Two linked sets share so many shingles that the rarest shared one has few rarer ones in either set; later lists
@@ -206,7 +206,7 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
     order = F.xxhash64("set_id", F.col("shingle") % HUBS)
     hubs = lists.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), F.col("set_id").alias("hub"), F.col("n").alias("n_b"), F.col("at").alias("at_b"))).alias("h"))
     spokes = lists.join(hubs.select("shingle", "h.hub", "h.n_b", "h.at_b"), "shingle").filter(size_fits & early & (F.col("set_id") != F.col("hub")))
-    links = stored(_linked(stored(spokes.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs"), sets, percent), "hub-links")
+    links = stored(_linked(stored(spokes.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs"), sets, whole, percent), "hub-links")
     joined = components(links)
 
     # Lists whose texts aren't in one component yet: compare across the components.
@@ -219,7 +219,7 @@ def set_links(docs: DataFrame, profile: DataFrame, width: int, percent: int) ->
     differing = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"{x}_b"))) for x in odd)
     similar = (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("n_b"))
     pairs = rest.join(other, "shingle").filter((F.col("component") < F.col("component_b")) & size_fits & early & similar)
-    more = _linked(stored(pairs.select(F.col("set_id").alias("a"), "b").distinct(), "other-pairs"), sets, percent)
+    more = _linked(stored(pairs.select(F.col("set_id").alias("a"), "b").distinct(), "other-pairs"), sets, whole, percent)
     return components(links.unionByName(more))
 
 
@@ -229,9 +229,8 @@ def near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     Texts link when they share ``percent`` of all their distinct shingles.  Texts that are null, empty or without
     words have no shingles and link with nothing.  Rows without a doc_id take part, but name no component.
     """
-    profile = stored(profiles(docs, width), "profiles")
-    texts = profile.filter("part is null").select("doc_id", "text_id", "n_shingles", "set_id")
-    joined = set_links(docs, texts.unionByName(profile.filter("part is not null"), allowMissingColumns=True), width, percent)
+    texts = stored(profiles(docs, width), "profiles")
+    joined = set_links(docs, texts, width, percent)
     classes = texts.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     named = classes.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = named.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("copies").alias("copies")).filter("copies > 1")
