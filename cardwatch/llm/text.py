@@ -66,6 +66,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20)
             stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        del batch
+    pa.default_memory_pool().release_unused()  # the idle worker would keep it while its executor does other work
 
 
 def runs(data: np.ndarray, at: np.ndarray, inside: np.ndarray) -> np.ndarray:
