@@ -22,3 +22,9 @@ def test_texts_around_the_threshold_link_as_by_brute_force(spark):
                     group[b] = min(group[a], group[b])
     found = near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
+def test_no_documents_make_no_groups(spark):
+    assert near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+    blank = near_copies(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")).collect()
+    assert sorted(map(tuple, blank)) == [(1, 0, 1), (2, 0, 2)]
