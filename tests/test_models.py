@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import ranking as rk
-from cardwatch.operators.models import score, train_classifier
+from cardwatch.operators.models import score, train_classifier, training_partitions
 from cardwatch.plans import evaluation, models, monitoring
 from cardwatch.sources import synth
 from cardwatch.sources.model_store import ModelStore
@@ -56,6 +56,10 @@ def test_trained_model_scores_save_and_load(spark, rows):
         shutil.rmtree(root, ignore_errors=True)
 
 
+def test_training_partitions_grow_with_cores_and_then_with_rows():
+    assert [training_partitions(n, 12) for n in (0, 20_000, 100_000, 1_800_000, 18_000_000)] == [1, 1, 5, 12, 36]
+
+
 def test_unseen_categories_and_null_inputs_score(spark, rows):
     model = train_classifier(rows.where("split = 'train'"), params={"n_estimators": 5})
     odd = rows.limit(3).withColumn("merchant_category", F.lit("never seen")).withColumn("amount", F.lit(None).cast("double"))
