@@ -18,9 +18,19 @@ from cardwatch.operators.transactions import (distinct_transactions, first_event
                                               with_week_batch)
 
 
-def by_transaction(df: DataFrame, key: str = "transaction_id") -> DataFrame:
+# So many rows, at most, go to one task where the number of tasks follows the size of the tables.
+ROWS_PER_TASK = 1_000_000
+
+
+def by_transaction(df: DataFrame, key: str = "transaction_id", tasks: int | None = None) -> DataFrame:
     """Hash-partition on the transaction key so later aggregates and joins on it reuse the exchange."""
-    return df.repartition(key)
+    return df.repartition(tasks, key) if tasks else df.repartition(key)
+
+
+def tasks_for(*tables: DataFrame) -> int | None:
+    """How many tasks the rows of ``tables`` need together; None if the session's shuffle partitions are enough."""
+    needed = -(-sum(t.count() for t in tables) // ROWS_PER_TASK)
+    return needed if needed > int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def served_scores(score_log: DataFrame) -> DataFrame:
@@ -88,15 +98,19 @@ def batch_summary(score_log: DataFrame, raw_txns: DataFrame) -> DataFrame:
 
 
 def score_coverage_by_week(score_log: DataFrame, raw_txns: DataFrame) -> DataFrame:
-    """Per weekly batch: transactions, unscored, scored only with nulls, rescored, worst delay."""
-    per_version = (by_transaction(score_log).groupBy("transaction_id", "model_version")
+    """Per weekly batch: transactions, unscored, scored only with nulls, rescored, worst delay.
+
+    A task holds the counts of its transactions, so larger tables get more tasks.
+    """
+    tasks = tasks_for(score_log, raw_txns)
+    per_version = (by_transaction(score_log, tasks=tasks).groupBy("transaction_id", "model_version")
                    .agg(F.count(F.lit(1)).alias("_rows"),
                         F.count("fraud_probability").alias("_non_null"),
                         F.min("scored_at").alias("_first")))
     per_txn = per_version.groupBy("transaction_id").agg(
         F.sum("_non_null").alias("_non_null"), F.max("_rows").alias("_max_rows"),
         F.min("_first").alias("_first"))
-    txns = distinct_transactions(by_transaction(raw_txns.where(F.col("event_ts").isNotNull())))
+    txns = distinct_transactions(by_transaction(raw_txns.where(F.col("event_ts").isNotNull()), tasks=tasks))
     txns = with_week_batch(txns, first_event_time(raw_txns))
     joined = txns.join(per_txn, "transaction_id", "left")
     delay_h = (F.unix_micros("_first") - F.unix_micros("event_ts")) / F.lit(3_600_000_000.0)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import DAY_US
+from cardwatch.operators import scores as sc
 from cardwatch.operators import split as sp
 from cardwatch.operators import transactions as tx
 from cardwatch.operators.asof import asof_join, asof_periods, previous_row
@@ -139,3 +140,14 @@ def test_category_text_audit_canonicalises_dirty_text(spark):
            for r in tx.category_text_audit(df).collect()}
     assert got == {"Retail": (6, 1, "retail"), " retail": (7, 1, "retail"), "retail\u00a0": (7, 1, "retail"),
                    "RETAIL ": (7, 1, "retail"), "x9 ;junk": (8, 1, None)}
+
+
+def test_score_coverage_gives_larger_tables_more_tasks(spark, monkeypatch, capsys):
+    txns = spark.createDataFrame([(i, at(i)) for i in range(400)], "transaction_id long, event_ts timestamp")
+    log = spark.createDataFrame([(i % 300, 5, at(7200 + i % 300), 0.5) for i in range(400)],
+                                "transaction_id long, model_version long, scored_at timestamp, fraud_probability double")
+    monkeypatch.setattr(sc, "ROWS_PER_TASK", 10)
+    found = sc.score_coverage_by_week(log, txns)
+    found.explain()
+    assert capsys.readouterr().out.count(", 80), REPARTITION_BY_NUM") == 2
+    assert [tuple(r) for r in found.collect()] == [("week_00", 400, 100, 0, 100, 2.0)]
