@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from cardwatch.llm.text import IS_SPACE, hashes, mix
 
+TOGETHER = 4096  # stretches that go through the library at once: it returns far more than the ids of each
 _ALNUM = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123)])
 _STOPS = np.isin(np.arange(256), [ord("."), ord(",")])
 _CODES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
@@ -58,7 +59,8 @@ class TextEncoder:
 
     def learn(self, keys: np.ndarray, stretches: list[str]) -> None:
         """Tokenise new stretches and merge them into the table."""
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
+        parts = (stretches[i:i + TOGETHER] for i in range(0, len(stretches), TOGETHER))
+        ids = [x.ids for part in parts for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))
         first = len(self.ids) + np.cumsum(size) - size

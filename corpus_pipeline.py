@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import benchmark_leaks, language, near_copies, packing, pii
-from cardwatch.llm.corpus import stored, table
+from cardwatch.llm.corpus import keys, stored, table
 from cardwatch.llm.token_files import tokenizer_file
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -38,14 +38,14 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     members = stored(groups.join(docs.select(ROW, "doc_id"), ROW), "members")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first"))
     extra = members.join(first.select(f"first.{ROW}"), ROW, "left_anti").select(ROW)
-    return docs.join(extra, ROW, "left_anti").select(docs.columns)
+    return docs.join(keys(extra), ROW, "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that hold a benchmark passage."""
     docs = keyed(docs)
     leaks = benchmark_leaks.find_leaks(docs.withColumn("doc_id", F.col(ROW)), table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
+    return docs.join(keys(leaks.select(F.col("doc_id").alias(ROW))), ROW, "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

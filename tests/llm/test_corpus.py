@@ -222,6 +222,23 @@ def test_stages_keep_unlabelled_corpora_and_columns_with_clashing_names(spark):
         assert {(r.doc_id, r.score, r.lang_pred, tuple(r.spans), r.row_key) for r in kept.collect()} == {(i, 0.125, "x", (1,), 7) for i in range(3)}
 
 
+def test_documents_are_removed_without_moving_the_texts_of_others(spark, tmp_path, capsys):
+    passage = prose(1, 40)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    given = docs(spark, [prose(2, 60), f"{prose(3, 20)} {passage}", prose(2, 60)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for stage, left in ((corpus_pipeline.without_benchmarks, {0, 2}), (corpus_pipeline.without_copies, {0, 1})):
+            kept = stage(spark, given, str(tmp_path))
+            kept.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+            assert {r.doc_id for r in kept.collect()} == left
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_archive_dates_are_in_utc(spark, tmp_path):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
