@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.calibration import calibrated
 from cardwatch.operators.features import MODEL_INPUTS
-from cardwatch.operators.tree_effects import input_effects
+from cardwatch.operators.tree_effects import distinct_outcomes, input_effects
 from cardwatch.operators.tree_scores import log_odds
 from cardwatch.plans import explanations, models
 from support import data_dir
@@ -27,7 +27,7 @@ def random_tree(rng: random.Random) -> tuple[list, list]:
 
 def test_effects_are_means_over_all_orders():
     rng = random.Random(5)
-    trees = [random_tree(rng) for _ in range(6)]
+    trees = [*(random_tree(rng) for _ in range(6)), ([], [0.25])]
     rows = pd.DataFrame({f: [rng.choice(["a", "b", "A", None] if f == "channel" else [0.0, 1.0, 2.0, 4.0, None]) for _ in range(40)] for f in INPUTS})
     usual = pd.DataFrame({"amount": [1.5], "txn_count_1h": [0.0], "channel": ["a"], "is_night": [None]})
     want = pd.DataFrame(0.0, index=rows.index, columns=INPUTS)
@@ -43,6 +43,17 @@ def test_effects_are_means_over_all_orders():
     assert np.allclose(input_effects(rows, trees, usual)[INPUTS], want, atol=1e-9)
 
 
+def test_effects_are_worked_out_once_for_each_outcome_of_the_tests():
+    tests = np.random.default_rng(2).random((3, 5000)) < 0.5
+    outcomes, number = distinct_outcomes(tests)
+    assert outcomes.shape == (3, 8)
+    assert (outcomes[:, number] == tests).all()
+    wide = np.repeat(tests, 30, axis=0)
+    outcomes, number = distinct_outcomes(wide)
+    assert (outcomes[:, number] == wide).all()
+    assert [x.size for x in distinct_outcomes(tests[:, :0])] == [0, 0]
+
+
 def test_effects_add_up_and_explain_the_drift(spark):
     folder = data_dir("sf0.001")
     rows = explanations.score_explanations(spark, folder).toPandas().set_index("transaction_id")
