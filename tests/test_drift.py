@@ -33,6 +33,14 @@ def test_two_bin_psi(spark):
     assert psi == pytest.approx(0.274653, abs=1e-6)
 
 
+def test_bins_are_found_by_compiled_comparisons(spark):
+    values = [-float("inf"), 0.5, 1.0, 2.5, float("inf"), float("nan")]
+    rows = spark.createDataFrame([(v, edges) for v in values for edges in ([1.0, 2.0, 2.0], [1.0], [])], "value double, edges array<double>")
+    binned = rows.withColumn("bin", dr.bin_index("value", bins=4))
+    assert [r["bin"] for r in binned.collect()] == [0, 0, 0, 0, 0, 0, 1, 1, 0, 3, 1, 0, 3, 1, 0, 3, 1, 0]
+    assert "lambda" not in binned._jdf.queryExecution().toString()
+
+
 def test_repeated_edges_leave_empty_bins(spark):
     _, psi = numeric_psi(spark, [0] * 19 + [1], [5] * 20)
     assert psi == pytest.approx(0.0, abs=1e-12)
