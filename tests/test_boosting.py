@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators.models import score, train_classifier, train_classifiers
+from cardwatch.plans import models
+from cardwatch.sources.tables import CARD_TXNS
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +61,23 @@ def test_missing_numbers_count_as_zero(spark, train):
     odd = spark.createDataFrame([(None, "retail", "online"), (math.nan, "retail", "online"), (0.0, "retail", "online")],
                                 "amount double, merchant_category string, channel string")
     assert len({r["fraud_probability"] for r in score(model, odd).collect()}) == 1
+
+
+def test_backtest_trains_all_weeks_in_the_same_jobs(spark, tmp_path):
+    """Many weeks take no more Spark jobs than one, apart from scoring."""
+    start = dt.datetime(2025, 11, 17)
+    rows = [(i, i % 7, start + dt.timedelta(hours=5 * i), start + dt.timedelta(hours=5 * i + 1), float(i % 90), "retail", "online", int(i % 9 == 0))
+            for i in range(200)]
+    feed = spark.createDataFrame(rows, "transaction_id long, customer_id long, event_ts timestamp, received_at timestamp, amount double, "
+                                       "merchant_category string, channel string, is_fraud int")
+    feed.select(*[F.col(f.name).cast(f.dataType) for f in CARD_TXNS]).write.parquet(str(tmp_path / "card_txns.parquet"))
+    jobs = {}
+    for rounds in (2, 12):
+        spark.sparkContext.setJobGroup(f"backtest {rounds}", "")
+        got = models.walk_forward_backtest(spark, str(tmp_path), params={"n_estimators": rounds}).orderBy("batch").collect()
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"backtest {rounds}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r["batch"] for r in got] == ["week_02", "week_03", "week_04", "week_05"]
+    assert [r["train_rows"] for r in got] == [68, 101, 135, 168]
+    assert sum(r["test_rows"] for r in got) == 200 - 68
+    assert jobs[12] - jobs[2] <= 10 * 4 + 2
